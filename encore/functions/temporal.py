@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from encore.functions.text import _col
 
-_EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def epoch_millis_to_timestamp(c) -> Column:
     """Epoch milliseconds (UTC) to a ``timestamp_ntz`` holding the UTC wall clock."""
-    return F.timestamp_add("MILLISECOND", _col(c), _EPOCH)
+    return F.timestamp_add("MILLISECOND", _col(c), _epoch())
 
 
 def utc_date(c) -> Column:

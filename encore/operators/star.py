@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore import schemas
-from encore.functions import calendar_parts, int_text
+from encore.functions import calendar_parts, int_text, utc_date
 from encore.operators.surrogate import surrogate_id
 
 # Fact columns taken from the event, and how.
@@ -25,6 +25,13 @@ EVENT_SIDE = {
     "session_id": lambda: int_text("sessionId"),
     "location": lambda: F.col("location"),
     "user_agent": lambda: F.col("userAgent"),
+    # Calendar parts of start_time, as the time dimension defines them.
+    "hour": lambda: calendar_parts("ts")["hour"],
+    "week": lambda: calendar_parts("ts")["week"],
+    "month": lambda: calendar_parts("ts")["month"],
+    "year": lambda: calendar_parts("ts")["year"],
+    "weekday": lambda: calendar_parts("ts")["weekday"],
+    "date": lambda: utc_date("ts"),
 }
 # Fact columns taken from the matching catalog record.
 RECORD_SIDE = {"song_id": "song_id", "artist_id": "artist_id"}
@@ -95,8 +102,15 @@ def weighted_songplays(events: DataFrame, catalog: DataFrame, columns: list[str]
 
 
 def weigh(songplays: DataFrame, columns: list[str]) -> DataFrame:
-    """A stored fact table in the shape of :func:`weighted_songplays`."""
-    return songplays.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+    """A stored fact table in the shape of :func:`weighted_songplays`.
+
+    Calendar columns (hour, week, month, year, weekday, date) are derived from
+    ``start_time`` exactly as the time dimension derives them.
+    """
+    parts = dict(calendar_parts("start_time"), date=utc_date("start_time"))
+    cols = [parts[c].alias(c) if c in parts and c not in songplays.columns else F.col(c)
+            for c in columns]
+    return songplays.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
 
 
 def _signed_in(events: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ class Warehouse:
         top = self.table(table).agg(F.max(col)).first()[0]
         return 0 if top is None else int(top) + 1
 
-    def append(self, table: str, rows: DataFrame) -> int:
+    def append(self, table: str, rows: DataFrame, counted: bool = True) -> int:
         """Append ``rows`` in one write; return how many rows the table gained.
 
         Tables with a surrogate key get fresh keys above every key already
@@ -89,6 +89,6 @@ class Warehouse:
             rows = rows.select(surrogate_id(self.next_id(table)).alias(key), *rest)
         rows = enforce(rows, table)
         typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        before = self.count(table)
+        before = self.count(table) if counted else 0
         typed.write.insertInto(self.name(table))
-        return self.count(table) - before
+        return self.count(table) - before if counted else -1
