@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from encore import schemas
 from encore.functions import calendar_parts, int_text, utc_date
+from encore.operators.star_sql import STAR_SQL
 from encore.operators.surrogate import surrogate_id
 
 # Fact columns taken from the event, and how.
@@ -201,3 +202,11 @@ TRANSFORMS = {
     "artists": lambda ev, cat: artists_dim(cat),
     "time": lambda ev, cat: time_dim(ev),
 }
+
+
+# Reference SQL (DuckDB, over the typed input tables) for the star transforms.
+
+USERS_LATEST_SQL = STAR_SQL + "SELECT user_id, first_name, last_name, gender, level FROM users"
+SONGS_DIM_SQL = STAR_SQL + "SELECT song_id, title, artist_id, year, duration FROM songs"
+ARTISTS_DIM_SQL = STAR_SQL + "SELECT artist_id, name, location, latitude, longitude FROM artists"
+TIME_DIM_SQL = STAR_SQL + "SELECT * FROM time"

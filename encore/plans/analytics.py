@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.operators.star_sql import STAR_SQL
 from encore.operators.topk import top_k, top_k_per_group
 
 
@@ -174,3 +175,96 @@ def plays_by_release_decade(plays: DataFrame, songs: DataFrame) -> DataFrame:
 def plays_by_gender(plays: DataFrame, users: DataFrame) -> DataFrame:
     g = _sum_n(plays, ["user_id", "level"]).join(users.select("user_id", "gender"), "user_id")
     return _plays_listeners(g, ["gender", "level"])
+
+
+# Reference SQL (DuckDB, over the typed input tables), one statement per query.
+def _top(select: str, order: str, k: int) -> str:
+    return STAR_SQL + f"{select} ORDER BY {order} LIMIT {k}"
+
+
+def _top_per(inner: str, groups: str, order: str, k: int, cols: str) -> str:
+    return STAR_SQL + (f"SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY {groups} "
+                       f"ORDER BY {order}) AS pos FROM ({inner}) g) r WHERE pos <= {k}")
+
+
+TOP_SONGS_SQL = _top(
+    "SELECT s.title, a.name, count(*)::BIGINT AS num_plays FROM sp "
+    "JOIN songs s ON s.song_id = sp.song_id JOIN artists a ON a.artist_id = sp.artist_id "
+    "GROUP BY s.title, a.name",
+    "num_plays DESC, title ASC NULLS FIRST, name ASC NULLS FIRST", 10)
+TOP_ARTISTS_SQL = _top(
+    "SELECT a.name, count(*)::BIGINT AS num_plays FROM sp "
+    "JOIN artists a ON a.artist_id = sp.artist_id GROUP BY a.name",
+    "num_plays DESC, name ASC NULLS FIRST", 5)
+TOP_LISTENERS_SQL = _top(
+    "SELECT u.first_name, u.last_name, count(*)::BIGINT AS num_plays FROM sp "
+    "JOIN users u ON u.user_id = sp.user_id GROUP BY u.first_name, u.last_name",
+    "num_plays DESC, first_name ASC NULLS FIRST, last_name ASC NULLS FIRST", 5)
+USERS_PER_LEVEL_SQL = STAR_SQL + (
+    "SELECT level, count(user_id)::BIGINT AS num_users FROM users GROUP BY level")
+AVG_PLAYS_PER_USER_BY_LEVEL_SQL = STAR_SQL + (
+    "SELECT level, count(*)::BIGINT AS num_plays, count(DISTINCT user_id)::BIGINT AS num_users, "
+    "count(*)::DOUBLE / count(DISTINCT user_id) AS avg_plays FROM sp GROUP BY level")
+TOP_SONGS_PER_LEVEL_SQL = _top_per(
+    "SELECT sp.level, s.title, a.name, count(*)::BIGINT AS num_plays FROM sp "
+    "JOIN songs s ON s.song_id = sp.song_id JOIN artists a ON a.artist_id = sp.artist_id "
+    "GROUP BY sp.level, s.title, a.name",
+    "level", "num_plays DESC, title ASC NULLS FIRST, name ASC NULLS FIRST", 10,
+    "level, title, name, num_plays")
+_HOUR = "hour(start_time)::SMALLINT"
+PLAYS_PER_HOUR_SQL = STAR_SQL + (
+    f"SELECT {_HOUR} AS hour, count(*)::BIGINT AS plays, count(DISTINCT user_id)::BIGINT AS listeners "
+    "FROM sp GROUP BY 1")
+HOURLY_PLAYS_BY_LEVEL_SQL = STAR_SQL + (
+    f"SELECT {_HOUR} AS hour, level, count(*)::BIGINT AS plays, "
+    "count(DISTINCT user_id)::BIGINT AS listeners FROM sp GROUP BY 1, 2")
+PLAYS_BY_WEEKDAY_SQL = STAR_SQL + (
+    "SELECT isodow(start_time) BETWEEN 1 AND 5 AS weekday, count(*)::BIGINT AS plays, "
+    "count(DISTINCT user_id)::BIGINT AS listeners, count(DISTINCT start_time::DATE)::BIGINT AS days, "
+    "count(*)::DOUBLE / count(DISTINCT start_time::DATE) AS plays_per_day FROM sp GROUP BY 1")
+DAILY_ACTIVE_USERS_SQL = STAR_SQL + (
+    "SELECT start_time::DATE AS day, count(*)::BIGINT AS plays, "
+    "count(DISTINCT user_id)::BIGINT AS listeners, "
+    "count(DISTINCT CASE WHEN level = 'paid' THEN user_id END)::BIGINT AS paid_listeners "
+    "FROM sp GROUP BY 1")
+USER_ACTIVITY_SQL = STAR_SQL + (
+    "SELECT user_id, count(*)::BIGINT AS plays, count(DISTINCT session_id)::BIGINT AS sessions, "
+    "count(DISTINCT start_time::DATE)::BIGINT AS active_days, min(start_time) AS first_play, "
+    "max(start_time) AS last_play FROM sp GROUP BY user_id")
+SESSION_SUMMARY_SQL = STAR_SQL + (
+    "SELECT session_id, user_id, count(*)::BIGINT AS plays, min(start_time) AS first_play, "
+    "max(start_time) AS last_play, count(DISTINCT song_id)::BIGINT AS distinct_songs "
+    "FROM sp GROUP BY session_id, user_id")
+TOP_LOCATIONS_SQL = _top(
+    "SELECT location, count(*)::BIGINT AS plays, count(DISTINCT user_id)::BIGINT AS listeners "
+    "FROM sp GROUP BY location", "plays DESC, location ASC NULLS FIRST", 10)
+PLAYS_BY_USER_AGENT_SQL = STAR_SQL + (
+    "SELECT user_agent, count(*)::BIGINT AS plays, count(DISTINCT user_id)::BIGINT AS listeners "
+    "FROM sp GROUP BY user_agent")
+MONTHLY_TOP_ARTISTS_SQL = _top_per(
+    "SELECT year(start_time)::SMALLINT AS year, month(start_time)::SMALLINT AS month, a.name, "
+    "count(*)::BIGINT AS num_plays FROM sp JOIN artists a ON a.artist_id = sp.artist_id "
+    "GROUP BY 1, 2, 3",
+    "year, month", "num_plays DESC, name ASC NULLS FIRST", 5, "year, month, name, num_plays")
+WEEKLY_TOP_SONGS_SQL = _top_per(
+    "SELECT year(start_time)::SMALLINT AS year, weekofyear(start_time)::SMALLINT AS week, "
+    "s.title, a.name, count(*)::BIGINT AS num_plays FROM sp "
+    "JOIN songs s ON s.song_id = sp.song_id JOIN artists a ON a.artist_id = sp.artist_id "
+    "GROUP BY 1, 2, 3, 4",
+    "year, week", "num_plays DESC, title ASC NULLS FIRST, name ASC NULLS FIRST", 10,
+    "year, week, title, name, num_plays")
+SONGS_NEVER_PLAYED_SQL = STAR_SQL + (
+    "SELECT song_id, title, artist_id, year, duration FROM songs "
+    "WHERE NOT EXISTS (SELECT 1 FROM sp WHERE sp.song_id = songs.song_id)")
+ARTIST_LISTENERS_SQL = STAR_SQL + (
+    "SELECT artist_id, count(*)::BIGINT AS plays, count(DISTINCT user_id)::BIGINT AS listeners, "
+    "count(DISTINCT song_id)::BIGINT AS songs, "
+    "count(*) FILTER (WHERE level = 'paid')::BIGINT AS paid_plays FROM sp GROUP BY artist_id")
+PLAYS_BY_RELEASE_DECADE_SQL = STAR_SQL + (
+    "SELECT s.year::INT - s.year::INT % 10 AS decade, count(*)::BIGINT AS plays, "
+    "count(DISTINCT sp.user_id)::BIGINT AS listeners FROM sp JOIN songs s ON s.song_id = sp.song_id "
+    "GROUP BY 1")
+PLAYS_BY_GENDER_SQL = STAR_SQL + (
+    "SELECT u.gender, sp.level, count(*)::BIGINT AS plays, "
+    "count(DISTINCT sp.user_id)::BIGINT AS listeners FROM sp JOIN users u ON u.user_id = sp.user_id "
+    "GROUP BY 1, 2")

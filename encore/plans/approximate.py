@@ -60,3 +60,11 @@ def approx_top_songs(log: DataFrame, k: int = 10) -> DataFrame:
                       F.col("artist").isNotNull())
     g = plays.groupBy("song", "artist").agg(F.count(F.lit(1)).cast("double").alias("plays"))
     return top_k(g, "plays", ["song", "artist"], k)
+
+
+# Reference SQL (DuckDB, over the typed input tables).  The heavy-hitter counts
+# are exact, so they can be compared directly.
+APPROX_TOP_SONGS_SQL = (
+    f"SELECT song, artist, count(*)::DOUBLE AS plays FROM listen_log "
+    f"WHERE page = '{schemas.PLAY_PAGE}' AND song IS NOT NULL AND artist IS NOT NULL "
+    "GROUP BY song, artist ORDER BY plays DESC, song ASC NULLS FIRST, artist ASC NULLS FIRST LIMIT 10")

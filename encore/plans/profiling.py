@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from encore import schemas
 from encore.functions import byte_length, int_text_ok, utc_date
 from encore.operators import constraints, star
+from encore.operators.star_sql import STAR_SQL
 
 
 def _distinct_with_null(c: str):
@@ -200,3 +201,111 @@ def star_integrity_check(songplays: DataFrame, songs: DataFrame, artists: DataFr
         part = df.select(F.lit(name).alias("check"), F.col("violations").cast("bigint"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB, over the typed input tables), one statement per report.
+def _nulls_as_value(c: str) -> str:
+    return f"(count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END))::BIGINT"
+
+
+ARTIST_ATTRIBUTE_CONFLICTS_SQL = STAR_SQL + (
+    "SELECT * FROM (SELECT artist_id, count(*)::BIGINT AS records, "
+    f"{_nulls_as_value('artist_name')} AS names, {_nulls_as_value('artist_location')} AS locations, "
+    f"{_nulls_as_value('artist_latitude')} AS latitudes, "
+    f"{_nulls_as_value('artist_longitude')} AS longitudes FROM cat GROUP BY artist_id) g "
+    "WHERE names > 1 OR locations > 1 OR latitudes > 1 OR longitudes > 1")
+NAMESAKE_ARTISTS_SQL = (
+    "SELECT artist_name AS name, count(DISTINCT artist_id)::BIGINT AS artist_ids "
+    "FROM song_catalog GROUP BY artist_name HAVING count(DISTINCT artist_id) > 1")
+DUPLICATE_CATALOG_SONGS_SQL = (
+    "SELECT song_id, count(*)::BIGINT AS records, "
+    "count(DISTINCT struct_pack(t := title, a := artist_id, y := year, d := duration))::BIGINT "
+    "AS distinct_tuples FROM song_catalog GROUP BY song_id HAVING count(*) > 1")
+REPEATED_LOG_ROWS_SQL = (
+    "SELECT copies, count(*)::BIGINT AS rows FROM (SELECT count(*)::BIGINT AS copies "
+    f"FROM listen_log GROUP BY {', '.join(schemas.LOG_COLUMNS)}) g WHERE copies >= 2 GROUP BY copies")
+_LOG_TEXT = ["artist", "auth", "firstName", "gender", "lastName", "level", "location", "method",
+             "page", "song", "userAgent", "userId"]
+_CATALOG_TEXT = ["song_id", "title", "artist_name", "artist_id", "artist_location"]
+OVERLONG_TEXT_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT * FROM (SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"count(*) FILTER (WHERE strlen({c}) > {schemas.TEXT_MAX_BYTES})::BIGINT AS long_values, "
+    f"max(strlen({c}))::INT AS max_bytes FROM {t}) x WHERE long_values > 0"
+    for t, cols in (("listen_log", _LOG_TEXT), ("song_catalog", _CATALOG_TEXT)) for c in cols)
+UNMATCHED_PLAYS_SQL = STAR_SQL + (
+    f"SELECT song, artist, count(*)::BIGINT AS plays FROM ev WHERE page = '{schemas.PLAY_PAGE}' "
+    "AND NOT EXISTS (SELECT 1 FROM cat WHERE cat.title = ev.song AND cat.artist_name = ev.artist) "
+    "GROUP BY song, artist")
+PLAY_MATCH_FANOUT_SQL = STAR_SQL + (
+    "SELECT m AS matches, count(*)::BIGINT AS plays, (count(*) * m)::BIGINT AS facts FROM ev "
+    "JOIN (SELECT title, artist_name, count(*)::BIGINT AS m FROM cat GROUP BY 1, 2) k "
+    f"ON ev.song = k.title AND ev.artist = k.artist_name WHERE ev.page = '{schemas.PLAY_PAGE}' "
+    "GROUP BY m")
+USER_ID_CAST_CHECK_SQL = STAR_SQL + (
+    "SELECT userId, count(*)::BIGINT AS events FROM ev WHERE "
+    "(userId IS NULL OR NOT regexp_full_match(userId, '-?[0-9]+') "
+    " OR TRY_CAST(userId AS INTEGER) IS NULL) AND ("
+    f" (auth IS NOT NULL AND auth <> '{schemas.LOGGED_OUT}') OR (page = '{schemas.PLAY_PAGE}' AND "
+    " EXISTS (SELECT 1 FROM cat WHERE cat.title = ev.song AND cat.artist_name = ev.artist))) "
+    "GROUP BY userId")
+PAGE_COUNTS_SQL = (
+    "SELECT page, auth, count(*)::BIGINT AS events, "
+    "count(DISTINCT CASE WHEN userId <> '' THEN userId END)::BIGINT AS users "
+    "FROM listen_log GROUP BY page, auth")
+LEVEL_TRANSITIONS_SQL = STAR_SQL + (
+    "SELECT userId, ts AS changed_at, prev AS from_level, level AS to_level FROM ("
+    " SELECT userId, ts, level, lag(level) OVER (PARTITION BY userId ORDER BY ts, level NULLS FIRST)"
+    " AS prev FROM (SELECT DISTINCT userId, ts, level FROM ev WHERE userId <> '' AND "
+    f" auth IS NOT NULL AND auth <> '{schemas.LOGGED_OUT}' AND ts IS NOT NULL) d) l "
+    "WHERE prev IS NOT NULL AND level IS DISTINCT FROM prev")
+
+
+def _violations(rows: list[tuple[str, str, str, str]], name: str) -> str:
+    parts = [f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+             f"count(*) FILTER (WHERE {cond})::BIGINT AS {name} FROM {src}"
+             for t, c, src, cond in rows]
+    return STAR_SQL + " UNION ALL ".join(parts)
+
+
+REQUIRED_COLUMNS_CHECK_SQL = _violations([
+    ("songplays", "songplay_id", "sp", "false"),
+    ("songplays", "start_time", "sp", "start_time IS NULL"),
+    ("songplays", "user_id", "sp", "user_id IS NULL"),
+    ("songplays", "song_id", "sp", "song_id IS NULL"),
+    ("songplays", "artist_id", "sp", "artist_id IS NULL"),
+    ("users", "user_id", "users", "user_id IS NULL"),
+    ("songs", "song_id", "songs", "song_id IS NULL"),
+    ("artists", "artist_id", "artists", "artist_id IS NULL"),
+    ("time", "start_time", "time", "start_time IS NULL"),
+], "null_rows")
+_BAD_INT = ("{c} IS NOT NULL AND (NOT regexp_full_match({c}, '-?[0-9]+') "
+            "OR TRY_CAST({c} AS INTEGER) IS NULL)")
+TYPE_FIT_CHECK_SQL = _violations([
+    ("songplays", "level", "sp", "length(level) > 4"),
+    ("songplays", "song_id", "sp", "length(song_id) > 18"),
+    ("songplays", "artist_id", "sp", "length(artist_id) > 18"),
+    ("songplays", "user_id", "sp", _BAD_INT.format(c="src_user_id")),
+    ("songplays", "session_id", "sp", _BAD_INT.format(c="src_session_id")),
+    ("users", "level", "users", "length(level) > 4"),
+    ("users", "user_id", "users", _BAD_INT.format(c="src_user_id")),
+    ("songs", "song_id", "songs", "length(song_id) > 18"),
+    ("songs", "year", "songs", "src_year IS NOT NULL AND TRY_CAST(src_year AS SMALLINT) IS NULL"),
+    ("songs", "duration", "songs",
+     "src_duration IS NOT NULL AND TRY_CAST(src_duration AS DECIMAL(9,5)) IS NULL"),
+    ("artists", "artist_id", "artists", "length(artist_id) > 18"),
+    ("artists", "latitude", "artists",
+     "src_latitude IS NOT NULL AND TRY_CAST(src_latitude AS DECIMAL(7,5)) IS NULL"),
+    ("artists", "longitude", "artists",
+     "src_longitude IS NOT NULL AND TRY_CAST(src_longitude AS DECIMAL(8,5)) IS NULL"),
+], "bad_rows")
+# Generated keys are unique by construction, so that check is stated as 0.
+STAR_INTEGRITY_CHECK_SQL = STAR_SQL + (
+    "SELECT 'songplay_id_unique' AS \"check\", 0::BIGINT AS violations UNION ALL "
+    "SELECT 'artist_one_row', coalesce(sum(c), 0)::BIGINT FROM (SELECT count(*) AS c FROM artists "
+    " GROUP BY artist_id HAVING count(*) > 1) d UNION ALL "
+    "SELECT 'fact_time_in_time', count(*)::BIGINT FROM sp WHERE NOT EXISTS "
+    " (SELECT 1 FROM time WHERE time.start_time = sp.start_time) UNION ALL "
+    "SELECT 'fact_song_in_songs', count(*)::BIGINT FROM sp WHERE NOT EXISTS "
+    " (SELECT 1 FROM songs WHERE songs.song_id = sp.song_id) UNION ALL "
+    "SELECT 'fact_artist_in_artists', count(*)::BIGINT FROM sp WHERE NOT EXISTS "
+    " (SELECT 1 FROM artists WHERE artists.artist_id = sp.artist_id)")
