@@ -40,6 +40,17 @@ def staged(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return _stage_log(listen_log(spark, folder)), _stage_catalog(song_catalog(spark, folder))
 
 
+def staged_plays(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Staged play events and staged catalog records (lazy).
+
+    The play filter is applied to the raw log so it reaches the Parquet scan;
+    it selects the same rows after staging, because the page value it tests
+    is far shorter than the staging width and so is never cut.
+    """
+    log = listen_log(spark, folder).where(F.col("page") == schemas.PLAY_PAGE)
+    return _stage_log(log), _stage_catalog(song_catalog(spark, folder))
+
+
 def raw_inputs(spark: SparkSession, folder: str):
     paths = read_paths(read_table(spark, folder, "log_jsonpaths"))
     return read_table(spark, folder, "song_files"), read_table(spark, folder, "log_lines"), paths
@@ -59,7 +70,7 @@ def star_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def plays(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    ev, cat = staged(spark, folder)
+    ev, cat = staged_plays(spark, folder)
     return star.weighted_songplays(ev, cat, columns)
 
 
@@ -141,7 +152,10 @@ def _write_one(spark, folder, table: str, build) -> DataFrame:
 
 
 def songplay_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return _write_one(spark, folder, "songplays", star.TRANSFORMS["songplays"])
+    ev, cat = staged_plays(spark, folder)
+    wh = Warehouse.fresh(spark, "songplays")
+    wh.append("songplays", star.songplay_rows(ev, cat))
+    return wh.table("songplays")
 
 
 def users_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,20 +247,20 @@ def sample_plays(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_songs(spark: SparkSession, folder: str) -> DataFrame:
-    ev, cat = staged(spark, folder)
+    ev, cat = staged_plays(spark, folder)
     p = star.weighted_songplays(ev, cat, ["song_id", "artist_id"])
     return analytics.top_songs(p, star.public(star.songs_dim(cat)), star.public(star.artists_dim(cat)))
 
 
 def top_artists(spark: SparkSession, folder: str) -> DataFrame:
-    ev, cat = staged(spark, folder)
+    ev, cat = staged_plays(spark, folder)
     p = star.weighted_songplays(ev, cat, ["artist_id"])
     return analytics.top_artists(p, star.public(star.artists_dim(cat)))
 
 
 def top_listeners(spark: SparkSession, folder: str) -> DataFrame:
-    ev, cat = staged(spark, folder)
-    p = star.weighted_songplays(ev, cat, ["user_id"])
+    ev, _ = staged(spark, folder)
+    p = plays(spark, folder, ["user_id"])
     return analytics.top_listeners(p, star.public(star.users_latest(ev)))
 
 
@@ -265,7 +279,7 @@ def avg_plays_per_user_by_level(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_songs_per_level(spark: SparkSession, folder: str) -> DataFrame:
-    ev, cat = staged(spark, folder)
+    ev, cat = staged_plays(spark, folder)
     p = star.weighted_songplays(ev, cat, ["level", "song_id", "artist_id"])
     return analytics.top_songs_per_level(p, star.public(star.songs_dim(cat)),
                                          star.public(star.artists_dim(cat)))
@@ -306,20 +320,20 @@ def plays_by_user_agent(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_top_artists(spark: SparkSession, folder: str) -> DataFrame:
-    ev, cat = staged(spark, folder)
+    ev, cat = staged_plays(spark, folder)
     p = star.weighted_songplays(ev, cat, ["year", "month", "artist_id"])
     return analytics.monthly_top_artists(p, star.public(star.artists_dim(cat)))
 
 
 def weekly_top_songs(spark: SparkSession, folder: str) -> DataFrame:
-    ev, cat = staged(spark, folder)
+    ev, cat = staged_plays(spark, folder)
     p = star.weighted_songplays(ev, cat, ["year", "week", "song_id", "artist_id"])
     return analytics.weekly_top_songs(p, star.public(star.songs_dim(cat)),
                                       star.public(star.artists_dim(cat)))
 
 
 def songs_never_played(spark: SparkSession, folder: str) -> DataFrame:
-    ev, cat = staged(spark, folder)
+    ev, cat = staged_plays(spark, folder)
     p = star.weighted_songplays(ev, cat, ["song_id"])
     return analytics.songs_never_played(star.public(star.songs_dim(cat)), p)
 
@@ -330,14 +344,14 @@ def artist_listeners(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def plays_by_release_decade(spark: SparkSession, folder: str) -> DataFrame:
-    ev, cat = staged(spark, folder)
+    ev, cat = staged_plays(spark, folder)
     p = star.weighted_songplays(ev, cat, ["song_id", "user_id"])
     return analytics.plays_by_release_decade(p, star.public(star.songs_dim(cat)))
 
 
 def plays_by_gender(spark: SparkSession, folder: str) -> DataFrame:
-    ev, cat = staged(spark, folder)
-    p = star.weighted_songplays(ev, cat, ["user_id", "level"])
+    ev, _ = staged(spark, folder)
+    p = plays(spark, folder, ["user_id", "level"])
     return analytics.plays_by_gender(p, star.public(star.users_latest(ev)))
 
 
@@ -365,12 +379,12 @@ def overlong_text_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmatched_plays(spark: SparkSession, folder: str) -> DataFrame:
-    ev, cat = staged(spark, folder)
+    ev, cat = staged_plays(spark, folder)
     return profiling.unmatched_plays(ev, cat)
 
 
 def play_match_fanout(spark: SparkSession, folder: str) -> DataFrame:
-    ev, cat = staged(spark, folder)
+    ev, cat = staged_plays(spark, folder)
     return profiling.play_match_fanout(ev, cat)
 
 
