@@ -1,8 +1,10 @@
 """Approximate dashboard metrics over the whole activity log.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
-the Greenwald-Khanna summary (``percentile_approx``); both merge partial
-results map-side, so no group is ever gathered in one task.
+Distinct counts use the DataSketches HLL sketch (``hll_sketch_agg``), which
+counts small sets exactly through its coupon lists and keeps a relative
+standard error near 1.04 / sqrt(2^lg_k) on large ones; quantiles use the
+Greenwald-Khanna summary (``percentile_approx``).  Both merge partial results
+map-side, so no group is ever gathered in one task.
 """
 
 from __future__ import annotations
@@ -14,8 +16,8 @@ from encore import schemas
 from encore.functions import epoch_millis_to_timestamp, utc_date
 from encore.operators.topk import top_k
 
-# Relative standard deviation asked of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# Log2 of the HLL sketch size: 2^14 buckets, about 0.8% standard error.
+HLL_LG_K = 14
 # Accuracy of the quantile summary: rank error at most 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
 
@@ -24,18 +26,21 @@ def _signed_in_user(log: DataFrame) -> DataFrame:
     return log.where(F.col("userId") != "")
 
 
-def approx_daily_listeners(log: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def _distinct_estimate(c: str, lg_k: int):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+
+
+def approx_daily_listeners(log: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct listeners per UTC date."""
     plays = _signed_in_user(log).where(F.col("page") == schemas.PLAY_PAGE)
     day = utc_date(epoch_millis_to_timestamp("ts")).alias("day")
-    return plays.groupBy(day).agg(
-        F.approx_count_distinct("userId", rsd).cast("double").alias("listeners"))
+    return plays.groupBy(day).agg(_distinct_estimate("userId", lg_k).alias("listeners"))
 
 
-def approx_distinct_users_per_level(log: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_users_per_level(log: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct users seen at each tier; a user at both tiers counts in both."""
     return _signed_in_user(log).groupBy("level").agg(
-        F.approx_count_distinct("userId", rsd).cast("double").alias("users"))
+        _distinct_estimate("userId", lg_k).alias("users"))
 
 
 def approx_session_length_quantiles(log: DataFrame, quantiles=(0.5, 0.9, 0.99),
