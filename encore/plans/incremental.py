@@ -10,7 +10,7 @@ same files and replaces their partitions, so nothing is added twice or lost.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from encore import schemas
@@ -40,7 +40,7 @@ class IncrementalLogLoad:
             raise
 
     def loaded_files(self) -> DataFrame:
-        return self._read("loaded_files", "file string")
+        return self._read("loaded_files", "file string, top bigint")
 
     def staged(self) -> DataFrame:
         df = self._read("event_staging", "id bigint")
@@ -55,7 +55,8 @@ class IncrementalLogLoad:
         return df.select(*schemas.LOAD_ERRORS.fieldNames())
 
     def _next_id(self) -> int:
-        top = self.staged().agg(F.max("id")).first()[0]
+        """One above the largest key any completed run recorded; the data is not scanned."""
+        top = self.loaded_files().agg(F.max("top")).first()[0]
         return 0 if top is None else int(top) + 1
 
     def run(self, lines: DataFrame, stop_before_record: bool = False) -> int:
@@ -74,11 +75,17 @@ class IncrementalLogLoad:
         recs = recs.withColumn("id", F.col("id") + F.lit(start)).withColumnRenamed("file", SOURCE)
         recs = recs.select(*schemas.EVENT_STAGING.fieldNames(), SOURCE)
         errs = parsed.rejects().withColumn(SOURCE, F.col("file"))
+        seen = Observation("incremental_keys")
+        recs = recs.observe(seen, F.max("id").alias("top"))
         for name, df in (("event_staging", recs), ("load_errors", errs)):
             (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(SOURCE).parquet(self._path(name)))
         if stop_before_record:
             return 0
-        n = files.count()
-        files.write.mode("append").parquet(self._path("loaded_files"))
+        top = seen.get.get("top")
+        top = start - 1 if top is None else int(top)
+        done_now = files.select("file", F.lit(top).cast("bigint").alias("top")).persist()
+        n = done_now.count()
+        done_now.write.mode("append").parquet(self._path("loaded_files"))
+        done_now.unpersist()
         return n

@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from encore import schemas
@@ -27,13 +27,19 @@ def _ddl(schema) -> str:
 
 
 class Warehouse:
-    """A named Spark database holding the warehouse tables."""
+    """A named Spark database holding the warehouse tables.
+
+    One writer per warehouse is assumed: the next surrogate key of a table is
+    found by one scan the first time and then kept from what each append
+    observed while writing.
+    """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         if not _NAME.match(database):
             raise ValueError(f"bad database name {database!r}")
         self.spark = spark
         self.database = database
+        self._next_key: dict[str, int] = {}
         loc = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{loc}")
 
@@ -57,6 +63,7 @@ class Warehouse:
     def drop(self, tables: list[str] | None = None) -> None:
         for t in tables or schemas.ALL_TABLES:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(t)}")
+            self._next_key.pop(t, None)
 
     def reset(self) -> None:
         """Drop and re-create every table, so the next load starts from empty tables."""
@@ -71,24 +78,34 @@ class Warehouse:
 
     def next_id(self, table: str) -> int:
         """One above the largest key the table holds, 0 when it is empty."""
-        col = schemas.ID_COLUMNS[table]
-        top = self.table(table).agg(F.max(col)).first()[0]
-        return 0 if top is None else int(top) + 1
+        if table not in self._next_key:
+            col = schemas.ID_COLUMNS[table]
+            top = self.table(table).agg(F.max(col)).first()[0]
+            self._next_key[table] = 0 if top is None else int(top) + 1
+        return self._next_key[table]
 
-    def append(self, table: str, rows: DataFrame, counted: bool = True) -> int:
-        """Append ``rows`` in one write; return how many rows the table gained.
+    def append(self, table: str, rows: DataFrame) -> int:
+        """Append ``rows`` in one write; return how many rows were written.
 
         Tables with a surrogate key get fresh keys above every key already
         stored.  The table's required-column and type-fit rules are checked in
         the write itself, so a violation fails the write and adds nothing.
+        The row count and the largest new key are observed by the write job
+        itself, so no extra pass over the data or the table is needed.
         """
         schema = schemas.TABLE_SCHEMAS[table]
-        if table in schemas.ID_COLUMNS:
-            key = schemas.ID_COLUMNS[table]
+        key = schemas.ID_COLUMNS.get(table)
+        if key:
             rest = [c for c in rows.columns if c != key]
             rows = rows.select(surrogate_id(self.next_id(table)).alias(key), *rest)
         rows = enforce(rows, table)
         typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        before = self.count(table) if counted else 0
-        typed.write.insertInto(self.name(table))
-        return self.count(table) - before if counted else -1
+        seen = Observation(f"append_{table}")
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        if key:
+            metrics.append(F.max(key).alias("top"))
+        typed.observe(seen, *metrics).write.insertInto(self.name(table))
+        got = seen.get
+        if key and got.get("top") is not None:
+            self._next_key[table] = max(self.next_id(table), int(got["top"]) + 1)
+        return int(got["rows"])
