@@ -8,6 +8,7 @@ its column's type, is rejected whole and reported with its file and line.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -51,6 +52,23 @@ def read_paths(jsonpaths: DataFrame) -> list[str]:
     return check_paths([r["path"] for r in rows])
 
 
+def paths_from_json(text: str) -> list[str]:
+    """The path list of a JSON paths document: ``{"jsonpaths": [...]}`` or a bare list."""
+    doc = json.loads(text)
+    paths = doc.get("jsonpaths") if isinstance(doc, dict) else doc
+    if not isinstance(paths, list):
+        raise ValueError("a JSON paths document holds a list under 'jsonpaths'")
+    return check_paths(paths)
+
+
+def read_paths_file(spark, path: str) -> list[str]:
+    """The path list stored as a JSON paths file (one small document)."""
+    row = spark.read.text(path, wholetext=True).first()
+    if row is None:
+        raise ValueError(f"no path list in {path}")
+    return paths_from_json(row[0])
+
+
 @dataclass
 class ParsedLog:
     """Every raw line with its converted records and, when rejected, the reason."""
