@@ -45,7 +45,11 @@ def read_paths(jsonpaths: DataFrame) -> list[str]:
     The table is tiny and bounded (one row per staging column), so it is
     fetched to the driver to build the extraction expressions.
     """
-    rows = jsonpaths.select("position", "path").orderBy("position").limit(100).collect()
+    n = jsonpaths.count()
+    if n != len(schemas.LOG_COLUMNS):
+        raise ValueError(f"the path list holds {n} paths; the log staging needs "
+                         f"{len(schemas.LOG_COLUMNS)}")
+    rows = jsonpaths.select("position", "path").orderBy("position").collect()
     positions = [r["position"] for r in rows]
     if positions != list(range(1, len(rows) + 1)):
         raise ValueError("path list positions must run 1, 2, ... without gaps or repeats")
