@@ -1,0 +1,95 @@
+"""Joins that split off hot keys.
+
+A key holding a large share of one side (a very popular song) would send all
+its rows to one task of a shuffle join.  The hot keys are found with a
+map-side combined count; their rows join map-side against the other side's
+rows for those keys, broadcast only when that side is measured small enough,
+and every other key takes the ordinary shuffle join.  The split is exact:
+each row takes exactly one of the two paths.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A key is hot when it holds at least this share of the rows.
+HOT_SHARE = 0.001
+# Keys below this many rows are never hot, whatever their share.
+MIN_HOT_ROWS = 100_000
+# The most rows of the other side that may be broadcast for the hot keys.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """Hot key values of ``columns``; at most 1 / share of them exist."""
+
+    columns: tuple[str, ...]
+    frame: DataFrame | None  # one row per hot key, or None when there is none
+
+
+def find_hot_keys(df: DataFrame, columns: list[str], share: float = HOT_SHARE,
+                  min_rows: int = MIN_HOT_ROWS) -> HotKeys:
+    # One row per distinct key; kept so the total and the hot keys come from one scan.
+    counts = (df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        total = counts.agg(F.sum("_n")).first()[0] or 0
+        threshold = max(int(share * total), int(min_rows), 1)
+        # At most total / threshold <= 1 / share keys can reach the threshold.
+        rows = (counts.where(_all_not_null(columns) & (F.col("_n") >= threshold))
+                .select(*columns).collect())
+    finally:
+        counts.unpersist()
+    if not rows:
+        return HotKeys(tuple(columns), None)
+    spark = df.sparkSession
+    schema = df.select(*columns).schema
+    return HotKeys(tuple(columns), spark.createDataFrame([tuple(r) for r in rows], schema))
+
+
+def _all_not_null(columns: list[str]) -> Column:
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
+def split_hot_join(left: DataFrame, right: DataFrame, condition, hot: HotKeys,
+                   right_columns: list[str], max_broadcast_rows: int = MAX_BROADCAST_ROWS
+                   ) -> DataFrame:
+    """Inner join of ``left`` and ``right`` with ``left``'s hot keys joined map-side.
+
+    ``condition(l, r)`` builds the equi-join condition; ``right_columns`` are
+    the columns of ``right`` matched against ``hot.columns``, in order.
+    """
+    if hot.frame is None:
+        return left.join(right, condition(left, right), "inner")
+    keys = F.broadcast(hot.frame)
+
+    def on_left(df):
+        return _and([df[c] == keys[c] for c in hot.columns])
+
+    def on_right(df):
+        return _and([df[rc] == keys[c] for rc, c in zip(right_columns, hot.columns)])
+
+    left_hot = left.join(keys, on_left(left), "left_semi")
+    left_cold = left.join(keys, on_left(left), "left_anti")
+    right_hot = right.join(keys, on_right(right), "left_semi")
+    if right_hot.count() <= max_broadcast_rows:
+        hot_part = left_hot.join(F.broadcast(right_hot), condition(left_hot, right_hot), "inner")
+    else:
+        hot_part = left_hot.join(right_hot, condition(left_hot, right_hot), "inner")
+    cold_part = left_cold.join(right, condition(left_cold, right), "inner")
+    return hot_part.unionByName(cold_part)
+
+
+def _and(parts: list[Column]) -> Column:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out & p
+    return out

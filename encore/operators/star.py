@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from encore import schemas
 from encore.functions import calendar_parts, int_text, utc_date
+from encore.operators.skew import HotKeys, find_hot_keys, split_hot_join
 from encore.operators.star_sql import STAR_SQL
 from encore.operators.surrogate import surrogate_id
 
@@ -57,12 +58,19 @@ def match_condition(ev: DataFrame, rec: DataFrame) -> Column:
     return (ev["song"] == rec["title"]) & (ev["artist"] == rec["artist_name"])
 
 
-def songplay_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every (play, matching record) pair as a fact row, repeats multiplying rows."""
+def songplay_rows(events: DataFrame, catalog: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Every (play, matching record) pair as a fact row, repeats multiplying rows.
+
+    With ``hot`` (see :func:`hot_songs`) the plays of very popular songs join
+    map-side and only the rest is shuffled.
+    """
     ev = plays(events).select("ts", "userId", "sessionId", "level", "location", "userAgent",
                               "song", "artist")
     rec = catalog.select("title", "artist_name", "song_id", "artist_id")
-    j = ev.join(rec, match_condition(ev, rec), "inner")
+    if hot is None:
+        j = ev.join(rec, match_condition(ev, rec), "inner")
+    else:
+        j = split_hot_join(ev, rec, match_condition, hot, ["title", "artist_name"])
     return j.select(
         surrogate_id().alias("songplay_id"),
         F.col("ts").alias("start_time"),
@@ -76,8 +84,13 @@ def songplay_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def songplay_facts(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    return public(songplay_rows(events, catalog))
+def songplay_facts(events: DataFrame, catalog: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    return public(songplay_rows(events, catalog, hot))
+
+
+def hot_songs(events: DataFrame, **kw) -> HotKeys:
+    """The (song, artist) texts of plays holding a large share of all plays (runs a job)."""
+    return find_hot_keys(plays(events), ["song", "artist"], **kw)
 
 
 def weighted_songplays(events: DataFrame, catalog: DataFrame, columns: list[str]) -> DataFrame:
@@ -196,7 +209,7 @@ def time_dim(events: DataFrame) -> DataFrame:
 
 
 TRANSFORMS = {
-    "songplays": lambda ev, cat: songplay_rows(ev, cat),
+    "songplays": lambda ev, cat: songplay_rows(ev, cat, hot_songs(ev)),
     "users": lambda ev, cat: users_latest(ev),
     "songs": lambda ev, cat: songs_dim(cat),
     "artists": lambda ev, cat: artists_dim(cat),

@@ -154,7 +154,7 @@ def _write_one(spark, folder, table: str, build) -> DataFrame:
 def songplay_facts(spark: SparkSession, folder: str) -> DataFrame:
     ev, cat = staged_plays(spark, folder)
     wh = Warehouse.fresh(spark, "songplays")
-    wh.append("songplays", star.songplay_rows(ev, cat))
+    wh.append("songplays", star.songplay_rows(ev, cat, star.hot_songs(ev)))
     return wh.table("songplays")
 
 

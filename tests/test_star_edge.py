@@ -103,3 +103,15 @@ def test_weighted_plays_equal_counted_facts(spark):
     w = star.weighted_songplays(ev, cat, cols).groupBy(*cols).agg(F.sum("n").alias("n"))
     direct = star.weigh(star.songplay_facts(ev, cat), cols)
     assert tuples(w, *cols, "n") == tuples(direct, *cols, "n")
+
+
+def test_hot_key_split_gives_the_same_facts(spark, sf001):
+    from encore.plans import jobs
+    from tests.compare import rows_of_spark
+    ev, cat = jobs.staged(spark, sf001)
+    hot = star.hot_songs(ev, share=0.01, min_rows=1)
+    assert hot.frame is not None and hot.frame.count() >= 1
+    split = star.songplay_facts(ev, cat, hot).drop("songplay_id")
+    plain = star.songplay_facts(ev, cat).drop("songplay_id")
+    assert rows_of_spark(split) == rows_of_spark(plain)
+    assert "BroadcastHashJoin" in split._jdf.queryExecution().executedPlan().toString()
