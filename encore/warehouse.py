@@ -34,20 +34,25 @@ class Warehouse:
     observed while writing.
     """
 
-    def __init__(self, spark: SparkSession, database: str, location: str | None = None):
+    def __init__(self, spark: SparkSession, database: str, location: str | None = None,
+                 staging_scale: int = schemas.STAGING_SCALE):
         if not _NAME.match(database):
             raise ValueError(f"bad database name {database!r}")
         self.spark = spark
         self.database = database
+        self.schemas = dict(schemas.TABLE_SCHEMAS)
+        self.schemas["event_staging"] = schemas.event_staging_schema(staging_scale)
+        self.schemas["song_staging"] = schemas.song_staging_schema(staging_scale)
         self._next_key: dict[str, int] = {}
         loc = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{loc}")
 
     @classmethod
-    def fresh(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
+    def fresh(cls, spark: SparkSession, label: str = "warehouse",
+              staging_scale: int = schemas.STAGING_SCALE) -> "Warehouse":
         """A new, empty warehouse in its own folder below the shared folder."""
         name = f"encore_{label}_{uuid.uuid4().hex[:10]}"
-        wh = cls(spark, name, fresh_path(spark, label))
+        wh = cls(spark, name, fresh_path(spark, label), staging_scale)
         wh.create()
         return wh
 
@@ -58,7 +63,7 @@ class Warehouse:
         """Create missing tables, empty."""
         for t in tables or schemas.ALL_TABLES:
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(t)} "
-                           f"({_ddl(schemas.TABLE_SCHEMAS[t])}) USING parquet")
+                           f"({_ddl(self.schemas[t])}) USING parquet")
 
     def drop(self, tables: list[str] | None = None) -> None:
         for t in tables or schemas.ALL_TABLES:
@@ -93,7 +98,7 @@ class Warehouse:
         The row count and the largest new key are observed by the write job
         itself, so no extra pass over the data or the table is needed.
         """
-        schema = schemas.TABLE_SCHEMAS[table]
+        schema = self.schemas[table]
         key = schemas.ID_COLUMNS.get(table)
         if key:
             rest = [c for c in rows.columns if c != key]

@@ -123,3 +123,16 @@ def test_incremental_load_survives_stops_and_reruns(spark, sf001):
     assert rows_of_spark(got.drop("id")) == rows_of_spark(parsed.records().drop("id"))
     assert got.select("id").distinct().count() == got.count()
     assert rows_of_spark(loader.load_errors()) == rows_of_spark(parsed.rejects())
+
+
+def test_staging_scale_keeps_fractions(spark):
+    from decimal import Decimal
+    from encore.sources.typed import stage_song_catalog
+    from tests.edge_fixture import catalog_frame, sid
+    wh = Warehouse.fresh(spark, "t_scale", staging_scale=5)
+    wh.append("song_staging", stage_song_catalog(catalog_frame(spark), scale=5))
+    loads.insert_star_tables(wh)
+    songs = {r["song_id"]: r["duration"] for r in wh.table("songs").collect()}
+    assert songs[sid("SO", 1)] == Decimal("218.50000") and songs[sid("SO", 2)] == Decimal("100.49999")
+    a = wh.table("artists").where(F.col("artist_id") == sid("AR", 1)).first()
+    assert (a["latitude"], a["longitude"]) == (Decimal("35.50000"), Decimal("-90.50000"))
