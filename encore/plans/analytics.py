@@ -172,6 +172,32 @@ def plays_by_release_decade(plays: DataFrame, songs: DataFrame) -> DataFrame:
     return _plays_listeners(g.withColumn("decade", year - year % 10), ["decade"])
 
 
+def _week_start(day):
+    """Monday of a date's ISO week (dayofweek is 1 on Sunday)."""
+    return F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+
+
+def listener_retention(plays: DataFrame) -> DataFrame:
+    """Weekly retention of listeners by the week of their first play.
+
+    For each cohort (the Monday of the week holding a user's first play) and
+    each later week offset, the number of the cohort's users with a play in
+    that week.  Every step is an aggregate over (user, week) pairs, so one
+    very active user adds one row per week, not one per play.
+    """
+    weeks = (plays.where(F.col("user_id").isNotNull())
+             .select("user_id", _week_start(F.col("date")).alias("week")).distinct())
+    cohorts = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
+    active = (weeks.join(cohorts, "user_id")
+              .select("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int")
+                      .alias("week_offset"), "user_id")
+              .groupBy("cohort_week", "week_offset")
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    return active.join(sizes, "cohort_week").select("cohort_week", "week_offset", "cohort_users",
+                                                     "active_users")
+
+
 def plays_by_gender(plays: DataFrame, users: DataFrame) -> DataFrame:
     g = _sum_n(plays, ["user_id", "level"]).join(users.select("user_id", "gender"), "user_id")
     return _plays_listeners(g, ["gender", "level"])
@@ -264,6 +290,13 @@ PLAYS_BY_RELEASE_DECADE_SQL = STAR_SQL + (
     "SELECT s.year::INT - s.year::INT % 10 AS decade, count(*)::BIGINT AS plays, "
     "count(DISTINCT sp.user_id)::BIGINT AS listeners FROM sp JOIN songs s ON s.song_id = sp.song_id "
     "GROUP BY 1")
+LISTENER_RETENTION_SQL = STAR_SQL + (
+    ", weeks AS (SELECT DISTINCT user_id, date_trunc('week', start_time)::DATE AS week FROM sp "
+    "WHERE user_id IS NOT NULL), cohorts AS (SELECT user_id, min(week) AS cohort_week FROM weeks "
+    "GROUP BY user_id) "
+    "SELECT c.cohort_week, (datediff('day', c.cohort_week, w.week) // 7)::INT AS week_offset, "
+    "(SELECT count(*) FROM cohorts c2 WHERE c2.cohort_week = c.cohort_week)::BIGINT AS cohort_users, "
+    "count(*)::BIGINT AS active_users FROM weeks w JOIN cohorts c USING (user_id) GROUP BY 1, 2")
 PLAYS_BY_GENDER_SQL = STAR_SQL + (
     "SELECT u.gender, sp.level, count(*)::BIGINT AS plays, "
     "count(DISTINCT sp.user_id)::BIGINT AS listeners FROM sp JOIN users u ON u.user_id = sp.user_id "

@@ -349,6 +349,10 @@ def plays_by_release_decade(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.plays_by_release_decade(p, star.public(star.songs_dim(cat)))
 
 
+def listener_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.listener_retention(plays(spark, folder, ["user_id", "date"]))
+
+
 def plays_by_gender(spark: SparkSession, folder: str) -> DataFrame:
     ev, _ = staged(spark, folder)
     p = plays(spark, folder, ["user_id", "level"])
