@@ -69,7 +69,8 @@ class IncrementalLogLoad:
         fresh = lines.join(done, "file", "left_anti")
         files = fresh.select("file").distinct()
         parsed = parse_log_lines(fresh, self.paths)
-        parsed.lines = materialize(parsed.lines, "incremental-parse")
+        parsed.lines = materialize(parsed.lines.withColumn("value", F.substring("value", 1, 16)),
+                                   "incremental-parse")
         start = self._next_id()
         recs = parsed.records(keep_source=True)
         recs = recs.withColumn("id", F.col("id") + F.lit(start)).withColumnRenamed("file", SOURCE)
