@@ -66,3 +66,26 @@ def test_calendar_parts(spark, day, week, year, weekday):
     parts = calendar_parts("t")
     row = df.select(*[v.alias(k) for k, v in parts.items()]).first()
     assert (row["week"], row["year"], row["weekday"]) == (week, year, weekday)
+
+
+def test_utf8_prefix_is_the_longest_fitting_prefix(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    texts = []
+
+    @settings(max_examples=200, deadline=None)
+    @given(st.text(min_size=0, max_size=200))
+    def collect(t):
+        texts.append(t * 3)
+
+    collect()
+    df = spark.createDataFrame([(t,) for t in texts], "x string")
+    for (src, got) in df.select("x", utf8_prefix("x").alias("y")).collect():
+        raw = src.encode("utf-8")
+        assert src.startswith(got) and len(got.encode("utf-8")) <= 256
+        if len(raw) > 256:
+            nxt = src[len(got)]
+            assert len(got.encode("utf-8")) + len(nxt.encode("utf-8")) > 256
+        else:
+            assert got == src

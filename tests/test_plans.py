@@ -1,7 +1,11 @@
 """Physical-plan checks: no Python in the hot path, no cartesian products,
 filters and column pruning reach the scan, and skew-prone steps reduce map-side."""
 
+import json
+
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from encore.plans import jobs
 
@@ -52,3 +56,20 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     a = star.weighted_songplays(ev, cat, ["artist_id", "user_id"])
     b = star.weighted_songplays(ev.repartition(13), cat.repartition(3), ["artist_id", "user_id"])
     assert rows_of_spark(a.groupBy("artist_id").sum("n")) == rows_of_spark(b.groupBy("artist_id").sum("n"))
+
+
+def window_partitions(df) -> list:
+    """The partition spec of every window node of the physical plan."""
+    nodes = json.loads(df._jdf.queryExecution().sparkPlan().toJSON())
+    return [n.get("partitionSpec") for n in nodes if n.get("class", "").endswith("WindowExec")]
+
+
+def test_window_check_sees_an_unpartitioned_window(spark):
+    df = spark.range(5).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    assert window_partitions(df) == [[]]
+
+
+@pytest.mark.parametrize("name", ANALYTICS + ["users_latest_single", "level_transitions"])
+def test_no_window_over_all_rows(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    assert all(spec for spec in window_partitions(df)), f"{name} plans a window over one partition"
