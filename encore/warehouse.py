@@ -3,7 +3,7 @@
 Tables are Parquet catalog tables.  Every write is one Spark job, so a write
 that fails (for instance on a required column that is NULL) leaves its table
 as it was, while tables written before it stay written.  Appends are not
-idempotent, as in the original warehouse: loading twice doubles staging.
+idempotent: loading twice without a reset doubles staging.
 """
 
 from __future__ import annotations
