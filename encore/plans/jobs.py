@@ -401,6 +401,14 @@ def page_counts(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.page_counts(listen_log(spark, folder))
 
 
+def subscription_changes_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.subscription_changes_daily(listen_log(spark, folder))
+
+
+def plays_per_session_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.plays_per_session_histogram(listen_log(spark, folder))
+
+
 def level_transitions(spark: SparkSession, folder: str) -> DataFrame:
     ev, _ = staged(spark, folder)
     return profiling.level_transitions(ev)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore import schemas
-from encore.functions import byte_length, int_text_ok, utc_date
+from encore.functions import byte_length, epoch_millis_to_timestamp, int_text_ok, utc_date
 from encore.operators import constraints, star
 from encore.operators.star_sql import STAR_SQL
 
@@ -119,6 +119,35 @@ def page_counts(log: DataFrame) -> DataFrame:
                                            F.count_distinct(user).alias("users"))
 
 
+# Pages that complete a change of subscription.
+UPGRADE_PAGE = "Submit Upgrade"
+DOWNGRADE_PAGE = "Submit Downgrade"
+CANCEL_PAGE = "Cancellation Confirmation"
+
+
+def subscription_changes_daily(log: DataFrame) -> DataFrame:
+    """Per UTC date: completed upgrades, downgrades and cancellations, and the users making them."""
+    page = F.col("page")
+    changes = log.where(page.isin(UPGRADE_PAGE, DOWNGRADE_PAGE, CANCEL_PAGE))
+    day = utc_date(epoch_millis_to_timestamp("ts")).alias("day")
+
+    def count_of(p):
+        return F.count(F.when(page == p, 1))
+
+    return changes.groupBy(day).agg(
+        count_of(UPGRADE_PAGE).alias("upgrades"),
+        count_of(DOWNGRADE_PAGE).alias("downgrades"),
+        count_of(CANCEL_PAGE).alias("cancellations"),
+        F.count_distinct(F.when(F.col("userId") != "", F.col("userId"))).alias("users"))
+
+
+def plays_per_session_histogram(log: DataFrame) -> DataFrame:
+    """How many sessions hold each number of plays, sessions without plays included."""
+    per_session = log.groupBy("sessionId").agg(
+        F.count(F.when(F.col("page") == schemas.PLAY_PAGE, 1)).alias("plays"))
+    return per_session.groupBy("plays").agg(F.count(F.lit(1)).alias("sessions"))
+
+
 def late_log_lines(records_with_file: DataFrame) -> DataFrame:
     """Raw log files holding records whose event day precedes the file's day."""
     file_day = F.to_date(F.regexp_extract("file", r"(\d{4}-\d{2}-\d{2})-events", 1))
@@ -252,6 +281,17 @@ PAGE_COUNTS_SQL = (
     "SELECT page, auth, count(*)::BIGINT AS events, "
     "count(DISTINCT CASE WHEN userId <> '' THEN userId END)::BIGINT AS users "
     "FROM listen_log GROUP BY page, auth")
+SUBSCRIPTION_CHANGES_DAILY_SQL = (
+    "SELECT make_timestamp(ts * 1000)::DATE AS day, "
+    f"count(*) FILTER (WHERE page = '{UPGRADE_PAGE}')::BIGINT AS upgrades, "
+    f"count(*) FILTER (WHERE page = '{DOWNGRADE_PAGE}')::BIGINT AS downgrades, "
+    f"count(*) FILTER (WHERE page = '{CANCEL_PAGE}')::BIGINT AS cancellations, "
+    "count(DISTINCT CASE WHEN userId <> '' THEN userId END)::BIGINT AS users FROM listen_log "
+    f"WHERE page IN ('{UPGRADE_PAGE}', '{DOWNGRADE_PAGE}', '{CANCEL_PAGE}') GROUP BY 1")
+PLAYS_PER_SESSION_HISTOGRAM_SQL = (
+    "SELECT plays, count(*)::BIGINT AS sessions FROM (SELECT sessionId, "
+    f"count(*) FILTER (WHERE page = '{schemas.PLAY_PAGE}')::BIGINT AS plays FROM listen_log "
+    "GROUP BY sessionId) s GROUP BY plays")
 LEVEL_TRANSITIONS_SQL = STAR_SQL + (
     "SELECT userId, ts AS changed_at, prev AS from_level, level AS to_level FROM ("
     " SELECT userId, ts, level, lag(level) OVER (PARTITION BY userId ORDER BY ts, level NULLS FIRST)"

@@ -17,7 +17,8 @@ ANALYTICS = ["top_songs", "top_artists", "top_listeners", "users_per_level",
              "hourly_plays_by_level", "plays_by_gender", "level_transitions", "unmatched_plays",
              "play_match_fanout", "user_id_cast_check", "page_counts", "repeated_log_rows",
              "artist_attribute_conflicts", "namesake_artists", "duplicate_catalog_songs",
-             "approx_daily_listeners", "approx_top_songs", "approx_session_length_quantiles"]
+             "approx_daily_listeners", "approx_top_songs", "approx_session_length_quantiles",
+             "listener_retention", "subscription_changes_daily", "plays_per_session_histogram"]
 
 
 def plan(df) -> str:
