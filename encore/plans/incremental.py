@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from encore import schemas
-from encore.session import materialize
+from encore.session import materialize_into, scratch
 from encore.sources.raw_log import parse_log_lines
 
 SOURCE = "source_file"
@@ -68,9 +68,14 @@ class IncrementalLogLoad:
         done = self.loaded_files().select("file").distinct()
         fresh = lines.join(done, "file", "left_anti")
         files = fresh.select("file").distinct()
+        with scratch(self.spark, "incremental-parse") as path:
+            return self._stage(fresh, files, path, stop_before_record)
+
+    def _stage(self, fresh: DataFrame, files: DataFrame, path: str,
+               stop_before_record: bool) -> int:
         parsed = parse_log_lines(fresh, self.paths)
-        parsed.lines = materialize(parsed.lines.withColumn("value", F.substring("value", 1, 16)),
-                                   "incremental-parse")
+        parsed.lines = materialize_into(
+            parsed.lines.withColumn("value", F.substring("value", 1, 16)), path)
         start = self._next_id()
         recs = parsed.records(keep_source=True)
         recs = recs.withColumn("id", F.col("id") + F.lit(start)).withColumnRenamed("file", SOURCE)

@@ -7,6 +7,7 @@ warehouses made for one run and lineage cuts live below it.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,13 +25,25 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/encore/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, label: str = "cut"):
-    """Write ``df`` to a fresh folder in shared storage and read it back.
+@contextmanager
+def scratch(spark: SparkSession, label: str):
+    """A fresh folder below the shared folder, removed when the block ends.
 
-    This cuts the lineage, so later actions neither recompute the plan nor
-    depend on executors that may be lost.
+    Only the folder this call made is removed, through the Hadoop file
+    system of the path, so it works on any storage the cluster uses.
     """
-    spark = df.sparkSession
     path = fresh_path(spark, label)
+    try:
+        yield path
+    finally:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(hadoop_path):
+            fs.delete(hadoop_path, True)
+
+
+def materialize_into(df, path: str):
+    """Write ``df`` to ``path`` (a folder from :func:`scratch`) and read it back."""
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(path)
