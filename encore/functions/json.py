@@ -1,8 +1,9 @@
-"""Extraction and coercion of values from parsed JSON (``variant``) records.
+"""Coercion of JSON values, taken as their text, to staging column types.
 
 Each coercion returns the typed value and a flag saying whether the raw value
-was acceptable.  A missing key and a JSON null give NULL and are acceptable;
-a value that exists but cannot become the column's type is not.
+was acceptable.  A missing key and a JSON null give NULL and are acceptable,
+as is an empty string for a non-text column; a value that exists but cannot
+become the column's type is not.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from encore.functions.temporal import epoch_millis_to_timestamp
 from encore.functions.text import utf8_prefix
 
 # Epoch milliseconds accepted for timestamps: years 0001 to 9999.
-_MIN_EPOCH_MS = -62135596800000
-_MAX_EPOCH_MS = 253402300799999
+MIN_EPOCH_MS = -62135596800000
+MAX_EPOCH_MS = 253402300799999
 
 
 @dataclass(frozen=True)
@@ -28,40 +29,41 @@ class Coerced:
 
 
 def raw_text(v: Column, path: str) -> Column:
-    """The value at ``path`` as text: strings as they are, numbers as their JSON text."""
+    """The value at ``path`` of a parsed record as text.
+
+    Strings come as they are and numbers as their JSON text.
+    """
     return F.try_variant_get(v, path, "string")
 
 
-def as_text(v: Column, path: str, max_bytes: int | None) -> Coerced:
-    return Coerced(utf8_prefix(raw_text(v, path), max_bytes), F.lit(True))
+def key_path(name: str) -> str:
+    """JSON path of a top-level key."""
+    return "$['" + name.replace("'", "\\'") + "']"
+
+
+def _blank(raw: Column) -> Column:
+    return raw == F.lit("")
+
 
+def text_value(raw: Column, max_bytes: int | None) -> Coerced:
+    return Coerced(utf8_prefix(raw, max_bytes), F.lit(True))
 
-def as_integer(v: Column, path: str, target: str = "int") -> Coerced:
-    raw = raw_text(v, path)
+
+def integer_value(raw: Column, target: str = "int") -> Coerced:
     parsed = parse_integral_text(raw, target)
-    blank = raw == F.lit("")
-    return Coerced(F.when(~blank, parsed), raw.isNull() | blank | parsed.isNotNull())
+    return Coerced(F.when(~_blank(raw), parsed), raw.isNull() | _blank(raw) | parsed.isNotNull())
 
 
-def as_epoch_timestamp(v: Column, path: str) -> Coerced:
-    raw = raw_text(v, path)
+def epoch_value(raw: Column) -> Coerced:
     ms = parse_integral_text(raw, "bigint")
-    ms = F.when(ms.between(_MIN_EPOCH_MS, _MAX_EPOCH_MS), ms)
-    blank = raw == F.lit("")
-    return Coerced(F.when(~blank, epoch_millis_to_timestamp(ms)),
-                   raw.isNull() | blank | ms.isNotNull())
+    ms = F.when(ms.between(MIN_EPOCH_MS, MAX_EPOCH_MS), ms)
+    return Coerced(F.when(~_blank(raw), epoch_millis_to_timestamp(ms)),
+                   raw.isNull() | _blank(raw) | ms.isNotNull())
 
 
-def as_decimal(v: Column, path: str, scale: int) -> Coerced:
-    raw = raw_text(v, path)
+def decimal_value(raw: Column, scale: int) -> Coerced:
     value = half_away_decimal(parse_decimal_text(raw), 18, scale)
-    blank = raw == F.lit("")
-    return Coerced(F.when(~blank, value), raw.isNull() | blank | value.isNotNull())
-
-
-def key_path(name: str) -> str:
-    """JSON path of a top-level key."""
-    return "$['" + name.replace("'", "\\'") + "']"
+    return Coerced(F.when(~_blank(raw), value), raw.isNull() | _blank(raw) | value.isNotNull())
 
 
 def reason_for(columns_ok: list[tuple[str, Column]]) -> Column:

@@ -15,10 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore import schemas
-from encore.functions.json import raw_text, reason_for
-from encore.functions.numeric import half_away_decimal, parse_decimal_text, parse_integral_text
-from encore.functions.temporal import epoch_millis_to_timestamp
-from encore.functions.text import utf8_prefix
+from encore.functions.json import (decimal_value, epoch_value, integer_value, raw_text,
+                                   reason_for, text_value)
 from encore.operators.surrogate import surrogate_id
 from encore.sources.json_split import split_objects_udf
 
@@ -111,23 +109,17 @@ def _typed_record(r: Column, max_bytes: int | None, scale: int) -> Column:
     fields, oks = [], []
     for name in schemas.LOG_COLUMNS:
         raw = r[name]
-        blank = raw == F.lit("")
         if name in schemas.LOG_INTEGER_COLUMNS:
-            parsed = parse_integral_text(raw, "int")
-            value, ok = F.when(~blank, parsed), raw.isNull() | blank | parsed.isNotNull()
+            c = integer_value(raw)
         elif name in schemas.LOG_EPOCH_COLUMNS:
-            ms = parse_integral_text(raw, "bigint")
-            ms = F.when(ms.between(-62135596800000, 253402300799999), ms)
-            value = F.when(~blank, epoch_millis_to_timestamp(ms))
-            ok = raw.isNull() | blank | ms.isNotNull()
+            c = epoch_value(raw)
         elif name in schemas.LOG_DECIMAL_COLUMNS:
-            parsed = half_away_decimal(parse_decimal_text(raw), 18, scale)
-            value, ok = F.when(~blank, parsed), raw.isNull() | blank | parsed.isNotNull()
+            c = decimal_value(raw, scale)
         else:
-            value, ok = utf8_prefix(raw, max_bytes), None
-        fields.append(value.alias(name))
-        if ok is not None:
-            oks.append((name, ok))
+            c = text_value(raw, max_bytes)
+        fields.append(c.value.alias(name))
+        if name not in schemas.LOG_TEXT_COLUMNS:
+            oks.append((name, c.ok))
     return F.struct(*fields, reason_for(oks).alias("_err"))
 
 
