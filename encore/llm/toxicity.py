@@ -120,7 +120,7 @@ def _term_array(text: Column) -> Column:
 
 
 def train(docs: DataFrame, labels: DataFrame, sample_per_label: int = 3000, max_terms: int = 4000,
-          least_deviation: float = 5.0) -> Examples:
+          least_deviation: float = 10.0) -> Examples:
     """Index about ``sample_per_label`` toxic and as many clean examples.
 
     ``docs`` has ``doc_id, text``, ``labels`` has ``doc_id, toxic``; rows with a
@@ -144,8 +144,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_per_label: int = 3000, max_
     examples = Examples(np.empty(0, np.int64), np.empty(0), {r["term"]: i for i, r in enumerate(terms)},
                         np.log((n[0] + n[1]) / np.array([r["toxic_docs"] + r["clean_docs"] for r in terms], float)) + 1e-3)
 
-    @F.udf("map<int,int>")
-    def known(text: str) -> dict:
+    @F.udf("map<int,int>", useArrow=False)
+    def known(text):
         return dict(examples.counts(text))
 
     found = sorted(((r["doc_id"], r["toxic"], r["terms"]) for r in rows.select("doc_id", "toxic", known("text").alias("terms")).collect()),
