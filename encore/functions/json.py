@@ -36,6 +36,25 @@ def raw_text(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
+def only_object(text: Column) -> Column:
+    """The JSON object a text consists of, or NULL if it holds anything else.
+
+    The parser reads the first value of a text and ignores what follows.  The
+    text is therefore set between brackets with its own hash behind it: only
+    if the parser also meets the hash did it read all of the text.
+    """
+    end = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end.cast("string"), F.lit("]")))
+    whole = (F.size(F.try_variant_get(both, "$", "array<variant>")) == 2) & (F.try_variant_get(both, "$[1]", "bigint") == end)
+    return F.when(whole & text.rlike(r"^\s*\{"), F.try_variant_get(both, "$[0]", "variant"))
+
+
+def not_scalar(v: Column, path: str, raw: Column) -> Column:
+    """Whether the value at ``path``, of which ``raw`` is the text, is a truth value, an object or an array."""
+    kind = F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+    return F.coalesce(F.when(raw.isin("true", "false") | raw.rlike(r"^[\[{]"), kind.rlike("^(BOOLEAN|OBJECT|ARRAY)")), F.lit(False))
+
+
 def key_path(name: str) -> str:
     """JSON path of a top-level key."""
     return "$['" + name.replace("'", "\\'") + "']"

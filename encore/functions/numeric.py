@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from encore.functions.text import _col
 
-_INT_PATTERN = r"^-?[0-9]+$"
+_INT_PATTERN = r"\A-?[0-9]+\z"
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 SMALLINT_MIN, SMALLINT_MAX = -(2 ** 15), 2 ** 15 - 1
 
@@ -32,7 +32,7 @@ def int_text_ok(c) -> Column:
 
 def parse_decimal_text(c) -> Column:
     """Numeric text (plain or exponent form) to a wide decimal; NULL when it is none."""
-    return _col(c).try_cast(T.DecimalType(38, 9))
+    return _col(c).try_cast(T.DecimalType(38, 19))
 
 
 def parse_integral_text(c, target: str = "int") -> Column:

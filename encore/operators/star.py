@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from encore import schemas
 from encore.functions import calendar_parts, int_text, utc_date
-from encore.operators.skew import HotKeys, find_hot_keys, split_hot_join
 from encore.operators.star_sql import STAR_SQL
 from encore.operators.surrogate import surrogate_id
 
@@ -58,19 +57,16 @@ def match_condition(ev: DataFrame, rec: DataFrame) -> Column:
     return (ev["song"] == rec["title"]) & (ev["artist"] == rec["artist_name"])
 
 
-def songplay_rows(events: DataFrame, catalog: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def songplay_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every (play, matching record) pair as a fact row, repeats multiplying rows.
 
-    With ``hot`` (see :func:`hot_songs`) the plays of very popular songs join
-    map-side and only the rest is shuffled.
+    Both sides reach the join straight from their scans, so adaptive execution
+    can split a very popular song over several tasks.
     """
     ev = plays(events).select("ts", "userId", "sessionId", "level", "location", "userAgent",
                               "song", "artist")
     rec = catalog.select("title", "artist_name", "song_id", "artist_id")
-    if hot is None:
-        j = ev.join(rec, match_condition(ev, rec), "inner")
-    else:
-        j = split_hot_join(ev, rec, match_condition, hot, ["title", "artist_name"])
+    j = ev.join(rec, match_condition(ev, rec), "inner")
     return j.select(
         surrogate_id().alias("songplay_id"),
         F.col("ts").alias("start_time"),
@@ -84,13 +80,8 @@ def songplay_rows(events: DataFrame, catalog: DataFrame, hot: HotKeys | None = N
     )
 
 
-def songplay_facts(events: DataFrame, catalog: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    return public(songplay_rows(events, catalog, hot))
-
-
-def hot_songs(events: DataFrame, **kw) -> HotKeys:
-    """The (song, artist) texts of plays holding a large share of all plays (runs a job)."""
-    return find_hot_keys(plays(events), ["song", "artist"], **kw)
+def songplay_facts(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    return public(songplay_rows(events, catalog))
 
 
 def weighted_songplays(events: DataFrame, catalog: DataFrame, columns: list[str]) -> DataFrame:
@@ -98,8 +89,8 @@ def weighted_songplays(events: DataFrame, catalog: DataFrame, columns: list[str]
 
     Equal to ``songplay_facts(...).groupBy(columns).count()`` up to splitting a
     group over several rows, but plays are counted per (title, artist) before
-    the join and catalog records per match key, so a very popular song
-    collapses to one row per map task before any shuffle.
+    the join.  The catalog is not: aggregating it between its shuffle and the
+    join would keep adaptive execution from splitting a very popular song.
     """
     ev_cols = [c for c in columns if c in EVENT_SIDE]
     rec_cols = [c for c in columns if c in RECORD_SIDE]
@@ -110,9 +101,9 @@ def weighted_songplays(events: DataFrame, catalog: DataFrame, columns: list[str]
           .select("song", "artist", *[EVENT_SIDE[c]().alias(c) for c in ev_cols])
           .groupBy("song", "artist", *ev_cols).agg(F.count(F.lit(1)).alias("_n")))
     rec = (catalog.where(F.col("title").isNotNull() & F.col("artist_name").isNotNull())
-           .groupBy("title", "artist_name", *rec_cols).agg(F.count(F.lit(1)).alias("_m")))
+           .select("title", "artist_name", *rec_cols))
     j = ev.join(rec, match_condition(ev, rec), "inner")
-    return j.select(*columns, (F.col("_n") * F.col("_m")).alias("n"))
+    return j.select(*columns, F.col("_n").alias("n"))
 
 
 def weigh(songplays: DataFrame, columns: list[str]) -> DataFrame:
@@ -209,7 +200,7 @@ def time_dim(events: DataFrame) -> DataFrame:
 
 
 TRANSFORMS = {
-    "songplays": lambda ev, cat: songplay_rows(ev, cat, hot_songs(ev)),
+    "songplays": lambda ev, cat: songplay_rows(ev, cat),
     "users": lambda ev, cat: users_latest(ev),
     "songs": lambda ev, cat: songs_dim(cat),
     "artists": lambda ev, cat: artists_dim(cat),

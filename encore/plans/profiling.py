@@ -105,7 +105,11 @@ def user_id_cast_check(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """User ID texts that cannot become integers on events feeding songplays or users."""
     bad = events.where(~int_text_ok("userId") | F.col("userId").isNull())
     keys = _record_keys(catalog).select("title", "artist_name", F.lit(True).alias("_matched"))
-    j = bad.join(keys, star.match_condition(bad, keys), "left")
+    # Events without a song match nothing; kept out of the join, they cannot gather under one NULL key.
+    has_song = F.col("song").isNotNull() & F.col("artist").isNotNull()
+    played = bad.where(has_song)
+    j = (played.join(keys, star.match_condition(played, keys), "left").select(*bad.columns, "_matched")
+         .unionByName(bad.where(~has_song).withColumn("_matched", F.lit(None).cast("boolean"))))
     auth = F.col("auth")
     feeds_users = auth.isNotNull() & (auth != schemas.LOGGED_OUT)
     feeds_plays = (F.col("page") == schemas.PLAY_PAGE) & F.col("_matched").isNotNull()

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore import schemas
-from encore.functions.json import (decimal_value, epoch_value, integer_value, raw_text,
-                                   reason_for, text_value)
+from encore.functions.json import (decimal_value, epoch_value, integer_value, not_scalar, only_object,
+                                   raw_text, reason_for, text_value)
 from encore.operators.surrogate import surrogate_id
 from encore.sources.json_split import split_objects_udf
 
@@ -101,7 +101,10 @@ def rejected_rows(parsed: DataFrame, load_id: str, file_col: str, line: Column |
 
 
 def _raw_record(e: Column, paths: list[str]) -> Column:
-    return F.struct(*[raw_text(e, p).alias(c) for c, p in zip(schemas.LOG_COLUMNS, paths)])
+    """The texts of one record, and the first text column whose value is none."""
+    texts = {c: (p, raw_text(e, p)) for c, p in zip(schemas.LOG_COLUMNS, paths)}
+    wrong = [F.when(not_scalar(e, *texts[c]), F.lit(c)) for c in schemas.LOG_TEXT_COLUMNS]
+    return F.struct(*[raw.alias(c) for c, (_, raw) in texts.items()], F.coalesce(*wrong).alias("_no_text"))
 
 
 def _typed_record(r: Column, max_bytes: int | None, scale: int) -> Column:
@@ -120,7 +123,8 @@ def _typed_record(r: Column, max_bytes: int | None, scale: int) -> Column:
         fields.append(c.value.alias(name))
         if name not in schemas.LOG_TEXT_COLUMNS:
             oks.append((name, c.ok))
-    return F.struct(*fields, reason_for(oks).alias("_err"))
+    no_text = F.concat(F.lit("cannot convert value of "), r["_no_text"])
+    return F.struct(*fields, F.coalesce(no_text, reason_for(oks)).alias("_err"))
 
 
 def parse_log_lines(lines: DataFrame, paths: list[str] | None = None,
@@ -129,16 +133,11 @@ def parse_log_lines(lines: DataFrame, paths: list[str] | None = None,
     """Parse ``(file, line, value)`` rows; nothing is read until an action runs."""
     paths = check_paths(paths if paths is not None else default_paths())
     value = F.col("value")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    fast_elems = F.try_variant_get(wrapped, "$", "array<variant>")
-    step = lines.select("file", "line", "value", fast_elems.alias("_fast"))
-    fast = F.coalesce(
-        (F.size("_fast") == 1) & value.rlike(r"^\s*\{"), F.lit(False))
-    step = step.select("*", fast.alias("_is_fast"))
-    split = split_objects_udf(F.when(~F.col("_is_fast"), value))
+    step = lines.select("file", "line", "value", only_object(value).alias("_one"))
+    split = split_objects_udf(F.when(F.col("_one").isNull(), value))
     step = step.select("*", split.alias("_split"))
     slow_elems = F.try_variant_get(F.try_parse_json(F.col("_split.text")), "$", "array<variant>")
-    elems = F.when(F.col("_is_fast"), F.col("_fast")).otherwise(slow_elems)
+    elems = F.when(F.col("_one").isNotNull(), F.array("_one")).otherwise(slow_elems)
     step = step.select("file", "line", "value", "_split", elems.alias("_elems"))
     raw = F.transform("_elems", lambda e: _raw_record(e, paths))
     step = step.select("file", "line", "value", "_split", raw.alias("_raw"))

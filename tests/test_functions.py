@@ -89,3 +89,9 @@ def test_utf8_prefix_is_the_longest_fitting_prefix(spark):
             assert len(got.encode("utf-8")) + len(nxt.encode("utf-8")) > 256
         else:
             assert got == src
+
+
+def test_an_id_with_a_line_break_is_no_integer(spark):
+    from encore.functions.numeric import int_text
+    rows = spark.createDataFrame([("123",), ("123\n",), ("-5",), ("",)], "t string").select(int_text("t")).collect()
+    assert [r[0] for r in rows] == [123, None, -5, None]

@@ -157,3 +157,22 @@ def test_staged_log_lines_match_a_typed_round_trip(spark, sf001):
     assert p.rejects().count() == 0
     from tests.compare import rows_of_spark
     assert rows_of_spark(p.records().drop("id")) == rows_of_spark(stage_listen_log(log).drop("id"))
+
+
+def test_text_behind_an_object_is_never_lost(spark):
+    one, two = json.dumps(record()), json.dumps(record(song="Beta"))
+    recs, rej = load(spark, [f"{one}] junk", f"{one}]{two}", f"{one},1", f"{one} {two}", one])
+    assert [r["song"] for r in recs.orderBy("line", "song").collect()] == ["Alpha", "Beta", "Alpha"]
+    assert sorted(r["line"] for r in rej.collect()) == [1, 2, 3]
+    song = json.dumps({c: None for c in schemas.SONG_COLUMNS})
+    files = spark.createDataFrame([("a", f"{song}] junk"), ("b", f"{song}]{song}"), ("c", f"{song}\n")], "path string, text string")
+    parsed = parse_song_files(files)
+    assert [r["path"] for r in parsed.records(keep_source=True).collect()] == ["c"]
+    assert sorted(r["file"] for r in parsed.rejects().collect()) == ["a", "b"]
+
+
+def test_values_are_not_bent_to_fit(spark):
+    bad = [record(song=True), record(song={"a": 1}), record(song=["a"]), record(itemInSession=5.0000000001)]
+    recs, rej = load(spark, [json.dumps(r) for r in bad] + [json.dumps(record(song="true", length=0.4999999999))])
+    assert rej.count() == len(bad)
+    assert (recs.first()["song"], recs.first()["length"]) == ("true", Decimal(0))

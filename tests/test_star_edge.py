@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from encore import schemas
 from encore.operators import star
 from encore.plans import analytics
 from tests.edge_fixture import sid, staged
@@ -105,13 +106,25 @@ def test_weighted_plays_equal_counted_facts(spark):
     assert tuples(w, *cols, "n") == tuples(direct, *cols, "n")
 
 
-def test_hot_key_split_gives_the_same_facts(spark, sf001):
-    from encore.plans import jobs
-    from tests.compare import rows_of_spark
-    ev, cat = jobs.staged(spark, sf001)
-    hot = star.hot_songs(ev, share=0.01, min_rows=1)
-    assert hot.frame is not None and hot.frame.count() >= 1
-    split = star.songplay_facts(ev, cat, hot).drop("songplay_id")
-    plain = star.songplay_facts(ev, cat).drop("songplay_id")
-    assert rows_of_spark(split) == rows_of_spark(plain)
-    assert "BroadcastHashJoin" in split._jdf.queryExecution().executedPlan().toString()
+def test_a_very_popular_song_is_split_over_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        # Made-up plays, 60 % of them of one song, by many users.
+        n = F.when(F.col("id") % 10 < 6, 0).otherwise(F.col("id") % 500).cast("string")
+        events = spark.range(0, 60_000, numPartitions=8).select(
+            F.lit(schemas.PLAY_PAGE).alias("page"), F.concat(F.lit("song"), n).alias("song"), F.concat(F.lit("artist"), n).alias("artist"),
+            F.col("id").cast("string").alias("userId"))
+        catalog = spark.range(500).select(F.concat(F.lit("song"), "id").alias("title"), F.concat(F.lit("artist"), "id").alias("artist_name"))
+        plays = star.weighted_songplays(events, catalog, ["user_id"])
+        assert plays.groupBy().sum("n").first()[0] == 60_000
+        plays = plays.groupBy("user_id").count()
+        plays.collect()
+        assert "skew=true" in plays._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
