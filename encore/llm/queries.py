@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import bpe, embeddings, exact_dedup, language, packing, pii, simhash, toxicity, warc
-from encore.llm.rows import KEY
+from encore.llm.rows import KEY, corpus_table
 from encore.session import fresh_path
-from encore.sources.tables import read_table
 
 #: A text's toxicity score from which it counts as toxic.
 TOXIC = 0.7
@@ -26,24 +25,24 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The predicted language of every document; models learn from documents that are not held out."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = corpus_table(spark, sf_dir, "documents")
     model = language.train(docs.where(~held_out()))
     return language.predict(docs.select("doc_id", "text"), model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which copy of each document's text stays, white space aside."""
-    return exact_dedup.mark_duplicates(read_table(spark, sf_dir, "documents")).drop(*KEY)
+    return exact_dedup.mark_duplicates(corpus_table(spark, sf_dir, "documents")).drop(*KEY)
 
 
 def document_token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's tokens and of the text decoded from them."""
-    return bpe.round_trip_digests(read_table(spark, sf_dir, "documents"), bpe.read_vocabulary())
+    return bpe.round_trip_digests(corpus_table(spark, sf_dir, "documents"), bpe.read_vocabulary())
 
 
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data in every document: counts of the fixed formats, their digest, and all spans."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = corpus_table(spark, sf_dir, "documents")
     found = pii.find(docs.select("doc_id", "text"), pii.train(docs))
     counts = [F.size(F.filter("fixed", _of_kind(kind))).cast("bigint").alias(f"n_{kind}") for kind in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(pii.listed(F.col("fixed")), 256).alias("base_sha256"),
@@ -56,18 +55,18 @@ def _of_kind(kind: str):
 
 def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and groups of near-duplicate embeddings within each label."""
-    return embeddings.near_duplicates(read_table(spark, sf_dir, "embeddings"))
+    return embeddings.near_duplicates(corpus_table(spark, sf_dir, "embeddings"))
 
 
 def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash fingerprints of all documents and the groups they form at two or fewer differing bits."""
-    return simhash.near_duplicates(read_table(spark, sf_dir, "documents")).select("doc_id", "fingerprint", "component_id")
+    return simhash.near_duplicates(corpus_table(spark, sf_dir, "documents")).select("doc_id", "fingerprint", "component_id")
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all pages to web archives and return what reading the archives gives."""
     path = fresh_path(spark, "archive")
-    warc.write_archive(read_table(spark, sf_dir, "pages"), path)
+    warc.write_archive(corpus_table(spark, sf_dir, "pages"), path)
     return warc.read_archive(spark, path).select(
         warc.page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         warc.page_of("refers_to").alias("refers_to"))
@@ -75,12 +74,12 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's tokens packed into sequences of 4096; one row per piece."""
-    return packing.pack(packing.pieces(read_table(spark, sf_dir, "documents"), bpe.read_vocabulary()))
+    return packing.pack(packing.pieces(corpus_table(spark, sf_dir, "documents"), bpe.read_vocabulary()))
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity score and nearest toxic examples of every document; held-out labels teach nothing."""
-    docs = read_table(spark, sf_dir, "documents")
-    examples = toxicity.train(docs, read_table(spark, sf_dir, "labels").where(~held_out()))
+    docs = corpus_table(spark, sf_dir, "documents")
+    examples = toxicity.train(docs, corpus_table(spark, sf_dir, "labels").where(~held_out()))
     return toxicity.score(docs.select("doc_id", "text"), examples).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "evidence")

@@ -7,16 +7,40 @@ in it.  That identity survives a task being run again on another executor.
 
 from __future__ import annotations
 
+import os
+import tempfile
+import zipfile
+from functools import lru_cache
+from pathlib import Path
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.session import fresh_path
+from encore.sources.tables import read_table
 
 FILE, ROW = "encore_row_file", "encore_row_index"
 KEY = [FILE, ROW]
 
 
+@lru_cache(8)
+def _ship_package(application: str) -> None:
+    """Give the running application's workers this package, so they need no copy of their own."""
+    package = Path(__file__).parents[1]
+    archive = os.path.join(tempfile.mkdtemp(prefix="encore-package-"), "encore.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for source in sorted(package.rglob("*.py")):
+            out.write(source, source.relative_to(package.parent))
+    SparkSession.active().sparkContext.addPyFile(archive)
+
+
+def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of ``folder``, ready for operators that run Python in tasks."""
+    _ship_package(spark.sparkContext.applicationId)
+    return read_table(spark, folder, name)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` below the session's shared folder and read it back.
 
