@@ -1,23 +1,26 @@
 """Loading newly arrived raw log files into event staging, each file exactly once.
 
 Input arrives as batches of whole files.  A run stages only the files no
-earlier completed run has loaded.  Staged rows and rejected lines are stored
-partitioned by their source file and written with dynamic partition
-overwrite, and the run records its files only after both writes succeeded.
-A run stopped anywhere before that record is simply redone: it selects the
-same files and replaces their partitions, so nothing is added twice or lost.
+earlier completed run has loaded.  Each run writes its staged rows and rejected
+lines into partitions of its own, and records its files with the partitions'
+name only after both writes succeeded.  Readers see recorded runs only, so a
+run stopped anywhere before that is simply redone: nothing is added twice,
+lost, or shown half done.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from encore import schemas
-from encore.session import materialize_into, scratch
+from encore.session import scratch
 from encore.sources.raw_log import parse_log_lines
 
-SOURCE = "source_file"
+RUN = "run"
 
 
 class IncrementalLogLoad:
@@ -40,19 +43,20 @@ class IncrementalLogLoad:
             raise
 
     def loaded_files(self) -> DataFrame:
-        return self._read("loaded_files", "file string, top bigint")
+        return self._read("loaded_files", "file string, top bigint, run string")
+
+    def _recorded(self, name: str, schema: StructType) -> DataFrame:
+        """The rows of a table that completed runs wrote."""
+        df = self._read(name, f"{RUN} string")
+        if len(df.columns) == 1:
+            return self.spark.createDataFrame([], schema)
+        return df.join(self.loaded_files().select(RUN).distinct(), RUN, "left_semi").select(*schema.fieldNames())
 
     def staged(self) -> DataFrame:
-        df = self._read("event_staging", "id bigint")
-        if SOURCE not in df.columns:
-            return self.spark.createDataFrame([], schemas.EVENT_STAGING)
-        return df.select(*schemas.EVENT_STAGING.fieldNames())
+        return self._recorded("event_staging", schemas.EVENT_STAGING)
 
     def load_errors(self) -> DataFrame:
-        df = self._read("load_errors", "load_id string")
-        if SOURCE not in df.columns:
-            return self.spark.createDataFrame([], schemas.LOAD_ERRORS)
-        return df.select(*schemas.LOAD_ERRORS.fieldNames())
+        return self._recorded("load_errors", schemas.LOAD_ERRORS)
 
     def _next_id(self) -> int:
         """One above the largest key any completed run recorded; the data is not scanned."""
@@ -73,24 +77,17 @@ class IncrementalLogLoad:
 
     def _stage(self, fresh: DataFrame, files: DataFrame, path: str,
                stop_before_record: bool) -> int:
-        parsed = parse_log_lines(fresh, self.paths)
-        parsed.lines = materialize_into(
-            parsed.lines.withColumn("value", F.substring("value", 1, 16)), path)
-        start = self._next_id()
-        recs = parsed.records(keep_source=True)
-        recs = recs.withColumn("id", F.col("id") + F.lit(start)).withColumnRenamed("file", SOURCE)
-        recs = recs.select(*schemas.EVENT_STAGING.fieldNames(), SOURCE)
-        errs = parsed.rejects().withColumn(SOURCE, F.col("file"))
+        parsed = parse_log_lines(fresh, self.paths, path=path)
+        start, run = self._next_id(), f"run-{uuid.uuid4().hex}"
         seen = Observation("incremental_keys")
-        recs = recs.observe(seen, F.max("id").alias("top"))
-        for name, df in (("event_staging", recs), ("load_errors", errs)):
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(SOURCE).parquet(self._path(name)))
+        recs = parsed.records().withColumn("id", F.col("id") + F.lit(start)).observe(seen, F.max("id").alias("top"))
+        for name, df in (("event_staging", recs), ("load_errors", parsed.rejects())):
+            df.write.parquet(f"{self._path(name)}/{RUN}={run}")
         if stop_before_record:
             return 0
         top = seen.get.get("top")
         top = start - 1 if top is None else int(top)
-        done_now = files.select("file", F.lit(top).cast("bigint").alias("top")).persist()
+        done_now = files.select("file", F.lit(top).cast("bigint").alias("top"), F.lit(run).alias(RUN)).persist()
         n = done_now.count()
         done_now.write.mode("append").parquet(self._path("loaded_files"))
         done_now.unpersist()

@@ -18,7 +18,7 @@ from encore.plans.incremental import IncrementalLogLoad
 from encore.plans.named import run_named_query as _run_named
 from encore.session import fresh_path
 from encore.sources.raw_log import parse_log_lines, read_paths, select_day
-from encore.sources.raw_songs import parse_song_files, select_prefix
+from encore.sources.raw_songs import select_prefix
 from encore.sources.tables import read_table
 from encore.sources.typed import stage_listen_log as _stage_log
 from encore.sources.typed import stage_song_catalog as _stage_catalog
@@ -135,8 +135,7 @@ def load_error_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw log line and song file the loads reject, written as a table."""
     files, lines, paths = raw_inputs(spark, folder)
     wh = Warehouse.fresh(spark, "load_error_report")
-    wh.append("load_errors", parse_log_lines(lines, paths).rejects())
-    wh.append("load_errors", parse_song_files(files).rejects())
+    loads.report_errors(wh, files, lines, paths)
     return wh.table("load_errors")
 
 

@@ -1,10 +1,9 @@
 """Exact splitting of a text holding several JSON objects one after another.
 
 Spark's JSON parser reads the first value of a text and ignores what follows,
-so a log line holding two records would silently lose one.  Lines that fail
-the single-object fast path are sent here (a small, vectorised helper run on
-those lines only) and come back as one JSON array of the original object
-texts, which Spark then parses itself.
+so a log line holding two records would silently lose one.  Lines that are not
+one single object, and only those, are sent here and come back as one JSON
+array of the original object texts, which Spark then parses itself.
 """
 
 from __future__ import annotations

@@ -18,9 +18,12 @@ from encore import schemas
 from encore.functions.json import (decimal_value, epoch_value, integer_value, not_scalar, only_object,
                                    raw_text, reason_for, text_value)
 from encore.operators.surrogate import surrogate_id
+from encore.session import fresh_path, materialize_into
 from encore.sources.json_split import split_objects_udf
 
 LOG_LOAD_ID = "event_staging"
+#: Characters of a rejected text that the error report shows.
+REPORTED = 16
 
 
 def default_paths() -> list[str]:
@@ -95,7 +98,7 @@ def rejected_rows(parsed: DataFrame, load_id: str, file_col: str, line: Column |
         F.lit(load_id).alias("load_id"),
         F.col(file_col).alias("file"),
         line.cast("bigint").alias("line"),
-        F.substring(F.col(value_col), 1, 16).alias("value"),
+        F.substring(F.col(value_col), 1, REPORTED).alias("value"),
         F.substring("err_reason", 1, 48).alias("err_reason"),
     )
 
@@ -127,28 +130,40 @@ def _typed_record(r: Column, max_bytes: int | None, scale: int) -> Column:
     return F.struct(*fields, F.coalesce(no_text, reason_for(oks)).alias("_err"))
 
 
+def _convert(step: DataFrame, paths: list[str], max_bytes: int | None, scale: int) -> DataFrame:
+    """``step`` with the objects of ``_elems`` turned into staging ``records``."""
+    kept = [c for c in step.columns if c != "_elems"]
+    step = step.select(*kept, F.transform("_elems", lambda e: _raw_record(e, paths)).alias("_raw"))
+    return step.select(*kept, F.transform("_raw", lambda r: _typed_record(r, max_bytes, scale)).alias("records"))
+
+
 def parse_log_lines(lines: DataFrame, paths: list[str] | None = None,
                     max_bytes: int | None = schemas.TEXT_MAX_BYTES,
-                    scale: int = schemas.STAGING_SCALE) -> ParsedLog:
-    """Parse ``(file, line, value)`` rows; nothing is read until an action runs."""
+                    scale: int = schemas.STAGING_SCALE, path: str | None = None) -> ParsedLog:
+    """Parse ``(file, line, value)`` rows once and store the outcome in ``path``.
+
+    ``path`` is an unused folder every executor reaches, by default a fresh one
+    below the shared folder.  Lines that are one JSON object, nearly all of
+    them, are converted on the way and keep only their reported beginning.
+    The others are stored as they are and split when read back, so the Python
+    helper never sees a usual line.
+    """
     paths = check_paths(paths if paths is not None else default_paths())
-    value = F.col("value")
-    step = lines.select("file", "line", "value", only_object(value).alias("_one"))
-    split = split_objects_udf(F.when(F.col("_one").isNull(), value))
-    step = step.select("*", split.alias("_split"))
-    slow_elems = F.try_variant_get(F.try_parse_json(F.col("_split.text")), "$", "array<variant>")
-    elems = F.when(F.col("_one").isNotNull(), F.array("_one")).otherwise(slow_elems)
-    step = step.select("file", "line", "value", "_split", elems.alias("_elems"))
-    raw = F.transform("_elems", lambda e: _raw_record(e, paths))
-    step = step.select("file", "line", "value", "_split", raw.alias("_raw"))
-    typed = F.transform("_raw", lambda r: _typed_record(r, max_bytes, scale))
-    step = step.select("file", "line", "value", "_split", typed.alias("records"))
-    structure_err = F.when(F.col("records").isNull(),
-                           F.coalesce(F.col("_split.reason"), F.lit("invalid JSON")))
-    value_err = F.try_element_at(
-        F.filter("records", lambda r: r["_err"].isNotNull()), F.lit(1))["_err"]
-    err = F.coalesce(structure_err, value_err)
-    return ParsedLog(step.select("file", "line", "value", "records", err.alias("err_reason")))
+    value, records = F.col("value"), F.col("records")
+    first = lines.select("file", "line", "value", only_object(value).alias("_one"))
+    first = first.select("file", "line", "value", F.when(F.col("_one").isNotNull(), F.array("_one")).alias("_elems"))
+    first = _convert(first, paths, max_bytes, scale).withColumn(
+        "value", F.when(records.isNull(), value).otherwise(F.substring(value, 1, REPORTED)))
+    stored = materialize_into(first, path or fresh_path(lines.sparkSession, "log-parse"))
+
+    rest = stored.where(records.isNull()).select("file", "line", "value", split_objects_udf(value).alias("_split"))
+    elems = F.try_variant_get(F.try_parse_json(F.col("_split.text")), "$", "array<variant>")
+    rest = _convert(rest.withColumn("_elems", elems), paths, max_bytes, scale)
+    no_records = F.when(records.isNull(), F.coalesce(F.col("_split.reason"), F.lit("invalid JSON")))
+    value_err = F.try_element_at(F.filter(records, lambda r: r["_err"].isNotNull()), F.lit(1))["_err"]
+    columns = ["file", "line", "value", "records"]
+    return ParsedLog(stored.where(records.isNotNull()).select(*columns, value_err.alias("err_reason")).unionByName(
+        rest.select(*columns, F.coalesce(no_records, value_err).alias("err_reason"))))
 
 
 def day_prefix(day: str) -> str:

@@ -11,8 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore import schemas
+from encore.plans import loads
+from encore.plans.profiling import late_log_lines
 from encore.sources.raw_log import check_paths, default_paths, parse_log_lines, select_day
 from encore.sources.raw_songs import parse_song_files, select_prefix
+from encore.warehouse import Warehouse
 
 FILE = "log_data/2018/11/2018-11-01-events-000.json"
 
@@ -176,3 +179,54 @@ def test_values_are_not_bent_to_fit(spark):
     recs, rej = load(spark, [json.dumps(r) for r in bad] + [json.dumps(record(song="true", length=0.4999999999))])
     assert rej.count() == len(bad)
     assert (recs.first()["song"], recs.first()["length"]) == ("true", Decimal(0))
+
+
+def test_only_unusual_lines_reach_the_splitter(spark):
+    """The stored parse holds the converted usual lines; Python reads the others alone."""
+    two = json.dumps(record(userId="1")) + " " + json.dumps(record(userId="2"))
+    parsed = parse_log_lines(lines_frame(spark, [json.dumps(record())] * 5 + [two, "{bad"]))
+    below = parsed.lines._jdf.queryExecution().optimizedPlan().toString().split("ArrowEvalPython")[1]
+    assert "isnull(records" in below
+    stored = spark.read.parquet(*parsed.lines.inputFiles())
+    assert stored.where("records is null").count() == 2
+    assert stored.where("records is not null").agg(F.max(F.length("value"))).first()[0] == 16
+
+
+def test_files_with_records_of_earlier_days(spark):
+    day = 1541105830796  # 2018-11-01, the day of the file
+    lines = [json.dumps(record(ts=day)), json.dumps(record(ts=day - 86_400_000)), "{bad",
+             json.dumps(record(ts=day - 3 * 86_400_000)) + " " + json.dumps(record(ts=day - 86_400_000))]
+    parsed = parse_log_lines(lines_frame(spark, lines))
+    assert [tuple(r) for r in late_log_lines(parsed.records(keep_source=True)).collect()] == [(FILE, 3, 3)]
+
+
+SONG = {"song_id": "SO1", "num_songs": 1, "title": "Alpha", "artist_name": "Ann", "artist_latitude": None, "year": 1999,
+        "duration": 218.5, "artist_id": "AR1", "artist_longitude": None, "artist_location": "Paris"}
+
+
+def test_load_of_one_day_and_one_prefix(spark):
+    files = spark.createDataFrame([("song_data/A/x.json", json.dumps(SONG)), ("song_data/B/y.json", json.dumps(SONG)),
+                                   ("song_data/A/z.json", "{bad")], schemas.SONG_FILES)
+    lines = [json.dumps(record(level="free")), json.dumps(record(level="free", song="Beta", ts=1541105830797)), "{bad"]
+    other = lines_frame(spark, lines).withColumn("file", F.lit(FILE.replace("11-01", "11-02")))
+    counts = loads.subset_load(Warehouse.fresh(spark, "t_subset"), files, lines_frame(spark, lines).unionByName(other),
+                               default_paths(), day="2018-11-01", prefix="song_data/A")
+    assert counts == {"song_staging": 1, "event_staging": 2, "songplays": 1, "users": 1, "songs": 1, "artists": 1,
+                      "time": 2, "load_errors": 2}
+
+
+def test_strict_song_load_names_the_first_bad_file(spark):
+    good, bad = ("a.json", json.dumps(SONG)), ("b.json", json.dumps(dict(SONG, year="soon")))
+    wh = Warehouse.fresh(spark, "t_strict_songs")
+    with pytest.raises(loads.LoadRejected, match="b.json"):
+        loads.stage_song_files(wh, spark.createDataFrame([good, bad], schemas.SONG_FILES), strict=True)
+    assert wh.count("song_staging") == 0
+    assert loads.stage_song_files(wh, spark.createDataFrame([good], schemas.SONG_FILES), strict=True) == (1, 0)
+
+
+def test_sample_of_plays(spark):
+    from encore.plans.analytics import sample_plays
+    plays = spark.createDataFrame([(i, "t", i, "free", "Paris", "agent") for i in range(7)],
+                                  "songplay_id int, start_time string, user_id int, level string, location string, user_agent string")
+    got = [tuple(r) for r in sample_plays(plays).collect()]
+    assert len(set(got)) == 5 and set(got) <= {("t", i, "free", "Paris") for i in range(7)}
