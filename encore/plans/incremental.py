@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from encore import schemas
-from encore.session import scratch
+from encore.session import exists, scratch
 from encore.sources.raw_log import parse_log_lines
 
 RUN = "run"
@@ -35,12 +35,9 @@ class IncrementalLogLoad:
         return f"{self.root}/{name}"
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self._path(name))
-        except Exception as e:  # the table does not exist before the first run
-            if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-                return self.spark.createDataFrame([], schema)
-            raise
+        """A table of this load, or an empty frame of ``schema`` before the first run."""
+        path = self._path(name)
+        return self.spark.read.parquet(path) if exists(self.spark, path) else self.spark.createDataFrame([], schema)
 
     def loaded_files(self) -> DataFrame:
         return self._read("loaded_files", "file string, top bigint, run string")

@@ -25,6 +25,21 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/encore/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _hadoop(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything was written to ``path`` yet.
+
+    Asking first spares the session's listeners the error of a failed read.
+    """
+    fs, hadoop_path = _hadoop(spark, path)
+    return fs.exists(hadoop_path)
+
+
 @contextmanager
 def scratch(spark: SparkSession, label: str):
     """A fresh folder below the shared folder, removed when the block ends.
@@ -36,9 +51,7 @@ def scratch(spark: SparkSession, label: str):
     try:
         yield path
     finally:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs, hadoop_path = _hadoop(spark, path)
         if fs.exists(hadoop_path):
             fs.delete(hadoop_path, True)
 
