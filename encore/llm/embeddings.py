@@ -3,9 +3,12 @@
 The graph starts from vectors that lie side by side when sorted by the signs of
 random projections.  Each repetition joins every vector's neighbours with each
 other, since a neighbour's neighbour is often a neighbour, and keeps the best.
-Where all neighbours of a list are above the threshold, more may exist: such
-lists are enlarged to the whole group of linked vectors.  Recall is audited
-against brute force for a set of queries.
+Equal vectors take part once.  Close copies of a vector would still fill its
+list and hide links with other groups, so each vector keeps two lists: its
+nearest within the group it is linked with so far, and its nearest outside.
+Groups with a link between them become one, and the search goes on until no
+such link appears.  Links are then counted over whole groups.  Recall is
+audited against brute force for a set of queries.
 """
 
 from __future__ import annotations
@@ -18,13 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.components import components
-from encore.llm.rows import KEY, stored, with_row_key
+from encore.llm.rows import stored
 
 #: Sort orders at the start, sign bits in each, and neighbours on either side that are compared.
 ORDERS, SIGNS, NEAR = 10, 32, 8
 #: Vectors compared as one block.
 BLOCK = 256
-_PAIR = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("cosine", pa.float64())])
+_PAIR = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("cosine", pa.float64()), ("apart", pa.bool_())])
+PAIR = "a bigint, b bigint, cosine double, apart boolean"
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -33,8 +37,9 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return values.reshape(len(column), -1)
 
 
-def _pairs(a: np.ndarray, b: np.ndarray, cosine: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(cosine)], schema=_PAIR)
+def _pairs(a: np.ndarray, b: np.ndarray, cosine: np.ndarray, apart: bool = True) -> pa.RecordBatch:
+    """Pairs of vectors; ``apart``: they are in different groups so far."""
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(cosine), pa.array(np.full(len(a), apart))], schema=_PAIR)
 
 
 def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -68,37 +73,76 @@ def _side_by_side(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _join_neighbours(keep: int):
-    """Compare the members of each list with each other; the best few of each member are new candidates."""
+    """Compare the members of each list; the best few of each member, in its group and outside, are new candidates."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches, "list"):
-            ids, vectors = group.column("id").to_numpy(), _matrix(group.column("vector"))
+            ids, roots, vectors = group.column("id").to_numpy(), group.column("root").to_numpy(), _matrix(group.column("vector"))
             if len(ids) < 2:
                 continue
             cosines = vectors @ vectors.T
             np.fill_diagonal(cosines, -2)
+            outside = roots[:, None] != roots
             n = min(keep, len(ids) - 1)
-            best = np.argpartition(-cosines, n - 1, axis=1)[:, :n]
-            yield _pairs(np.repeat(ids, n), ids[best].ravel(), np.take_along_axis(cosines, best, 1).ravel())
+            for apart in (False, True):
+                own = np.where(outside == apart, cosines, -2)
+                best = np.argpartition(-own, n - 1, axis=1)[:, :n]
+                found = np.take_along_axis(own, best, 1)
+                member, place = np.nonzero(found > -2)
+                yield _pairs(ids[member], ids[best[member, place]], found[member, place], apart)
     return run
 
 
 def _best(pairs: DataFrame, neighbours: int) -> DataFrame:
-    """The nearest neighbours of each vector among candidate pairs, taken both ways."""
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine")).where("a <> b")
-    both = both.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-    order = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
-    return both.withColumn("place", F.row_number().over(order)).where(F.col("place") <= neighbours).drop("place")
+    """The nearest neighbours of each vector in its group, and as many outside, among candidate pairs taken both ways."""
+    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine", "apart")).where("a <> b")
+    both = both.groupBy("a", "b", "apart").agg(F.max("cosine").alias("cosine"))
+    order = Window.partitionBy("a", "apart").orderBy(F.desc("cosine"), "b")
+    return (both.withColumn("place", F.row_number().over(order)).where(F.col("place") <= neighbours)
+            .select("a", "b", "cosine", "apart"))
+
+
+def _with_roots(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs with the groups of both ends, ``root_a`` and ``root_b``."""
+    for end in ("a", "b"):
+        pairs = pairs.join(groups.select(F.col("id").alias(end), F.col("root").alias(f"root_{end}")), end)
+    return pairs
+
+
+def _regrouped(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs with ``apart`` as the groups are now."""
+    return _with_roots(pairs, groups).select("a", "b", "cosine", (F.col("root_a") != F.col("root_b")).alias("apart"))
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups (``id``, ``root``) after those with a link between them became one."""
+    ends = _with_roots(links.select("a", "b"), groups).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+    roots = stored(components(ends).select(F.col("node").alias("root"), F.col("root").alias("new")), "roots")
+    return stored(groups.join(roots, "root", "left").select("id", F.coalesce("new", "root").alias("root")), "groups")
+
+
+def _lists(graph: DataFrame) -> DataFrame:
+    """``list, id``: each vector with its neighbours, taken both ways.
+
+    A vector that is near to very many has a long list, which is dealt into
+    lists of about ``BLOCK`` members.
+    """
+    lists = stored(graph.select(F.col("a").alias("list"), F.col("b").alias("id")).unionByName(
+        graph.select(F.col("b").alias("list"), F.col("a").alias("id"))).unionByName(
+        graph.select(F.col("a").alias("list"), F.col("a").alias("id"))).distinct(), "lists")
+    long = lists.groupBy("list").count().where(F.col("count") > 2 * BLOCK).select("list", F.ceil(F.col("count") / BLOCK).alias("parts"))
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    return lists.join(long, "list", "left").select(F.when(F.col("parts").isNull(), F.col("list")).otherwise(F.xxhash64("list", part)).alias("list"), "id")
 
 
 def _count_in_blocks(threshold: float):
-    """Links between the two blocks of vectors that meet in each task group."""
+    """Links between the two blocks of vectors that meet in each task group; a vector with copies counts for each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches, "meeting"):
             ids, vectors = group.column("id").to_numpy(), _matrix(group.column("vector"))
             first = group.column("first").to_numpy(zero_copy_only=False)
             second = group.column("second").to_numpy(zero_copy_only=False)
             linked = (vectors[first] @ vectors[second].T >= threshold) & (ids[first][:, None] != ids[second])
-            yield pa.RecordBatch.from_arrays([pa.array(ids[first]), pa.array(linked.sum(1))], ["id", "links"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[first]), pa.array(linked @ group.column("copies").to_numpy()[second])], ["id", "links"])
     return run
 
 
@@ -112,40 +156,48 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.98, neighbours: int
     precision, is at least ``threshold``.  Rows with a NULL label or ID, and
     vectors that are NULL, zero or hold NULL or non-finite numbers, link with
     nothing.  Repeated IDs are separate vectors.  An empty table gives an empty
-    result.
+    result.  The search takes ``repetitions`` turns at least, and more while
+    they find links between groups.
     """
-    keyed = with_row_key(vectors).select(
-        *KEY, F.col(id_column).cast("bigint").alias("vec_id"), F.col(label_column).alias("label"),
+    rows = vectors.select(
+        F.col(id_column).cast("bigint").alias("vec_id"), F.col(label_column).alias("label"),
         F.col(vector_column).cast("array<double>").alias("vector"))
-    keyed = keyed.withColumn("id", F.xxhash64(*KEY))
     usable = (F.col("label").isNotNull() & F.col("vec_id").isNotNull() & (F.size("vector") > 0)
               & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0))
-    largest = F.array_max(F.transform("vector", F.abs))
+    largest = F.when(usable, F.array_max(F.transform("vector", F.abs)))
     scaled = F.transform("vector", lambda x: x / F.col("largest"))
     norm = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda a, x: a + x * x))
-    good = stored(keyed.where(usable).withColumn("largest", largest).withColumn("scaled", scaled).withColumn("norm", norm).select(
-        "id", "vec_id", F.xxhash64("label").alias("label"), F.size("vector").alias("size"),
-        F.transform("scaled", lambda x: x / F.col("norm")).alias("vector")), "unit-vectors")
-
-    graph = stored(_best(_first_graph(good), neighbours), "graph")
-    for _ in range(repetitions):
-        lists = graph.select(F.col("a").alias("list"), F.col("b").alias("id")).unionByName(
-            graph.select(F.col("b").alias("list"), F.col("a").alias("id"))).unionByName(
-            graph.select(F.col("a").alias("list"), F.col("a").alias("id"))).distinct()
-        fresh = (lists.join(good.select("id", "vector"), "id").repartition("list").sortWithinPartitions("list")
-                 .mapInArrow(_join_neighbours(neighbours // 2), "a bigint, b bigint, cosine double"))
+    rows = rows.withColumn("largest", largest).withColumn("scaled", scaled).withColumn("norm", norm).select(
+        "vec_id", F.col("largest").isNotNull().alias("usable"), F.xxhash64("label").alias("label"), F.size("vector").alias("size"),
+        F.transform("scaled", lambda x: x / F.col("norm")).alias("vector"))
+    rows = stored(rows.withColumn("id", F.when(F.col("usable"), F.xxhash64("label", "size", "vector"))), "unit-vectors")
+    good = stored(rows.where("usable").groupBy("id", "label", "size", "vector").agg(
+        F.count("*").alias("copies"), F.min("vec_id").alias("vec_id")), "distinct-vectors")
+
+    groups = good.select("id", F.col("id").alias("root"))
+    pairs = stored(_first_graph(good), "pairs")
+    groups = _merged(groups, pairs.where(F.col("cosine") >= threshold))
+    graph = stored(_best(_regrouped(pairs, groups), neighbours), "graph")
+    turns, found = 0, True
+    while found or turns < repetitions:
+        members = good.select("id", "vector").join(groups, "id")
+        fresh = (_lists(graph).join(members, "id").repartition("list").sortWithinPartitions("list")
+                 .mapInArrow(_join_neighbours(neighbours // 2), PAIR))
         graph = stored(_best(graph.unionByName(fresh), neighbours), "graph")
-
-    links = graph.where(F.col("cosine") >= threshold)
-    roots = stored(components(links.select("a", "b")), "roots")
-    members = good.join(roots.withColumnRenamed("node", "id"), "id")
-    counts = _enlarged(stored(members.select("id", "vec_id", "root", "size", "vector"), "members"), threshold)
+        links = graph.where("apart").where(F.col("cosine") >= threshold)
+        turns, found = turns + 1, not links.isEmpty()
+        if found:
+            groups = _merged(groups, links)
+            graph = stored(_regrouped(graph, groups), "graph")
+
+    members = stored(good.join(groups, "id").select("id", "vec_id", "root", "copies", "vector"), "members")
+    counts = _enlarged(members, threshold)
     names = members.groupBy("root").agg(F.min("vec_id").alias("component_id"))
-    found = stored(members.select("id", "root").join(names, "root").join(counts, "id", "left").select("id", "links", "component_id"), "links")
-    rows = keyed.select("id", "vec_id").join(found, "id", "left")
-    return rows.select("vec_id", F.coalesce("links", F.lit(0)).cast("bigint").alias("n_links"),
-                       F.coalesce("component_id", "vec_id").alias("component_id")).withColumn(
-        "kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+    found = stored(members.select("id", "root", "copies").join(names, "root").join(counts, "id", "left").select(
+        "id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"), "links")
+    linked = rows.where("usable").select("id", "vec_id").join(found, "id").select("vec_id", "n_links", "component_id")
+    alone = rows.where("not usable").select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
+    return linked.unionByName(alone).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
 
 
 def _first_graph(good: DataFrame) -> DataFrame:
@@ -167,7 +219,7 @@ def _first_graph(good: DataFrame) -> DataFrame:
     placed = good.select("id", "label", "size", "vector").mapInArrow(
         signs, "id bigint, label bigint, size int, turn int, place bigint, vector array<double>")
     return (placed.repartitionByRange(*order).sortWithinPartitions(*order)
-            .mapInArrow(_side_by_side, "a bigint, b bigint, cosine double"))
+            .mapInArrow(_side_by_side, PAIR))
 
 
 def _enlarged(members: DataFrame, threshold: float) -> DataFrame:
@@ -176,14 +228,14 @@ def _enlarged(members: DataFrame, threshold: float) -> DataFrame:
     A group is dealt into blocks; each pair of blocks meets once per direction,
     so a large group is spread over many tasks and no list of pairs is made.
     """
-    sizes = stored(members.groupBy("root").count(), "group-sizes")
+    sizes = stored(members.groupBy("root").count().where("count > 1"), "group-sizes")
     blocks = F.ceil(F.col("count") / BLOCK).cast("int")
-    dealt = members.join(sizes, "root").select("id", "vector", "root", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("own"))
+    dealt = members.join(sizes, "root").select("id", "vector", "copies", "root", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("own"))
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    as_first = dealt.select("*", others).select("id", "vector", F.xxhash64("root", "own", "other").alias("meeting"),
+    as_first = dealt.select("*", others).select("id", "vector", "copies", F.xxhash64("root", "own", "other").alias("meeting"),
                                                 F.lit(True).alias("first"), (F.col("own") == F.col("other")).alias("second"))
     as_second = dealt.select("*", others).where("own <> other").select(
-        "id", "vector", F.xxhash64("root", "other", "own").alias("meeting"), F.lit(False).alias("first"), F.lit(True).alias("second"))
+        "id", "vector", "copies", F.xxhash64("root", "other", "own").alias("meeting"), F.lit(False).alias("first"), F.lit(True).alias("second"))
     return (as_first.unionByName(as_second).repartition("meeting").sortWithinPartitions("meeting")
             .mapInArrow(_count_in_blocks(threshold), "id bigint, links bigint").groupBy("id").agg(F.sum("links").alias("links")))
 

@@ -35,6 +35,29 @@ def test_embedding_links(spark):
     assert embeddings.near_duplicates(vectors.limit(0)).count() == 0
 
 
+def test_links_between_sets_of_close_copies(spark):
+    rng = np.random.default_rng(2)
+
+    def beside(v, cosine):
+        other = rng.standard_normal(64)
+        other -= (other @ v) * v
+        return cosine * v + np.sqrt(1 - cosine ** 2) * other / np.linalg.norm(other)
+
+    rows = [(i, rng.standard_normal(64).tolist(), 1) for i in range(500)]
+    pairs_of_sets = []
+    for noise in (0.0, 0.002):  # equal vectors, and vectors very close to each other
+        first = beside(np.eye(64)[len(pairs_of_sets)], 0.5)
+        own = [v + noise * rng.standard_normal(64) for v in [first] * 300 + [beside(first, 0.985)] * 300]
+        pairs_of_sets.append(range(len(rows), len(rows) + 600))
+        rows += [(len(rows) + i, v.tolist(), 1) for i, v in enumerate(own)]
+    got = {r.vec_id: r for r in embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()}
+    assert len(got) == len(rows)
+    for ids in pairs_of_sets:
+        assert {got[i].component_id for i in ids} == {ids[0]}
+        assert {got[i].n_links for i in ids} == {599}
+        assert [i for i in ids if got[i].kept] == [ids[0]]
+
+
 def test_archive_round_trip(spark):
     # Made-up pages: markers of the format inside a payload, a long page, copies and missing values.
     pages = [(1, "http://a/\r\nX: y", "<p>é</p>"), (2, None, "WARC/1.1\r\n\r\n0\r\n\r\n" * 9000), (3, "u", None), (4, "u", ""), (5, "u", "<p>é</p>"),
