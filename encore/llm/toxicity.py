@@ -1,10 +1,11 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are vectors of TF-IDF weights over words and word beginnings that tell
-toxic and clean examples apart.  An inverted index over the examples keeps, for
-each term and block of examples, the largest weight; blocks that cannot hold
-one of the nearest examples are skipped, so the neighbours are exact.  Their
-votes, weighted by cosine, are calibrated on the examples themselves.
+Texts are vectors of TF-IDF weights over all their words and word beginnings
+that a few examples hold; terms that tell toxic and clean examples apart weigh
+more, but none is left out, so rarer languages and vocabularies count too.  An
+inverted index gives the cosine with every example, so the neighbours are
+exact.  Their votes, weighted by cosine, are calibrated on the examples
+themselves.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,7 +25,6 @@ from pyspark.sql import functions as F
 from encore.llm.rows import hash_sample, stored
 
 PREFIXES = (4, 5, 6)
-BLOCK = 64
 #: Words a worker remembers the terms of.
 MEMORY = 500_000
 _WORD = re.compile(r"[^\W\d_]+")
@@ -41,9 +42,10 @@ class Examples:
     ids: np.ndarray
     toxic: np.ndarray
     terms: dict[str, int]
-    idf: np.ndarray
-    postings: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=list)  #: examples, weights, block borders
-    highest: np.ndarray | None = None  #: terms x blocks
+    idf: np.ndarray  #: of each term, times how telling it is
+    at: np.ndarray | None = None  #: examples that hold each term, one term after the other
+    weights: np.ndarray | None = None  #: and their weights
+    borders: list[int] = field(default_factory=list)  #: where each term starts in both
     neighbours: int = 15
     prior: float = 0.1
     slope: tuple[float, float] = (1.0, 0.0)
@@ -54,51 +56,48 @@ class Examples:
 
     def counts(self, text: str) -> Counter:
         """How often each known term occurs in a text."""
-        found: Counter = Counter()
-        for chunk in text.lower().split():
-            terms = self.seen.get(chunk)
-            if terms is None:
-                terms = tuple(i for w in _WORD.findall(chunk) for i in sorted({self.terms.get(t, -1) for t in _terms(w)}) if i >= 0)
-                if len(self.seen) < MEMORY and len(chunk) < 64:
-                    self.seen[chunk] = terms
-            for i in terms:
-                found[i] += 1
-        return found
-
-    def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
+        return Counter(chain.from_iterable(map(self._known, text.lower().split())))
+
+    def _known(self, chunk: str) -> tuple[int, ...]:
+        terms = self.seen.get(chunk)
+        if terms is None:
+            terms = tuple(i for w in _WORD.findall(chunk) for i in sorted({self.terms.get(t, -1) for t in _terms(w)}) if i >= 0)
+            if len(self.seen) < MEMORY and len(chunk) < 64:
+                self.seen[chunk] = terms
+        return terms
+
+    def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
         """Terms and weights of unit length."""
         terms = np.fromiter(counts, np.int64, len(counts))
         weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[terms]
         return terms, weights / np.sqrt(weights @ weights)
 
     def index(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        blocks = -(-len(vectors) // BLOCK)
-        lists: list[list] = [[] for _ in self.terms]
-        for i, (terms, weights) in enumerate(vectors):
-            for t, w in zip(terms.tolist(), weights.tolist()):
-                lists[t].append((i, w))
-        self.highest = np.zeros((len(lists), blocks))
-        for t, own in enumerate(lists):
-            at, weights = np.array([i for i, _ in own], np.int64), np.array([w for _, w in own])
-            np.maximum.at(self.highest[t], at // BLOCK, weights)
-            self.postings.append((at, weights, np.searchsorted(at, np.arange(blocks + 1) * BLOCK)))
+        terms = np.concatenate([t for t, _ in vectors] or [np.empty(0, np.int64)])
+        order = np.argsort(terms, kind="stable")
+        self.at = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])[order]
+        self.weights = np.concatenate([w for _, w in vectors] or [np.empty(0)])[order]
+        self.borders = np.searchsorted(terms[order], np.arange(len(self.terms) + 1)).tolist()
+
+    @property
+    def postings(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each term the examples that hold it, and their weights."""
+        return ((self.at[s:e], self.weights[s:e]) for s, e in zip(self.borders, self.borders[1:]))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, besides: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The examples of highest cosine (ties: first ones) and their cosines, without ``besides``."""
-        bounds = weights @ self.highest[terms]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(best) == self.neighbours and bounds[block] < best[-1][0] - 1e-9:
-                break
-            cosines = np.zeros(BLOCK)
-            for t, w in zip(terms.tolist(), weights.tolist()):
-                at, own, borders = self.postings[t]
-                s, e = borders[block], borders[block + 1]
-                if s < e:
-                    cosines[at[s:e] - block * BLOCK] += w * own[s:e]
-            best += [(c, block * BLOCK + i) for i, c in enumerate(cosines.tolist()) if c > 0 and block * BLOCK + i != besides]
-            best = sorted(best, key=lambda x: (-x[0], x[1]))[:self.neighbours]
-        return np.array([i for _, i in best], np.int64), np.array([c for c, _ in best])
+        cosines = np.zeros(len(self.ids))
+        for first in range(0, len(terms), 1000):
+            spans = [slice(self.borders[t], self.borders[t + 1]) for t in terms[first:first + 1000].tolist()]
+            own = np.repeat(weights[first:first + 1000], [s.stop - s.start for s in spans])
+            own *= np.concatenate([self.weights[s] for s in spans])
+            cosines += np.bincount(np.concatenate([self.at[s] for s in spans]), own, len(cosines))
+        if besides >= 0:
+            cosines[besides] = 0
+        n = min(self.neighbours, len(cosines))
+        best = np.flatnonzero((cosines >= np.partition(cosines, -n)[-n]) & (cosines > 0))
+        best = best[np.argsort(-cosines[best], kind="stable")][:n]
+        return best, cosines[best]
 
     def vote(self, found: np.ndarray, cosines: np.ndarray) -> float:
         """Share of toxic neighbours by cosine; one more vote of weight 1 stands for the usual share."""
@@ -119,14 +118,15 @@ def _term_array(text: Column) -> Column:
     return F.array_distinct(F.concat(words, *map(beginnings, PREFIXES)))
 
 
-def train(docs: DataFrame, labels: DataFrame, sample_per_label: int = 3000, max_terms: int = 4000,
-          least_deviation: float = 10.0) -> Examples:
+def train(docs: DataFrame, labels: DataFrame, sample_per_label: int = 3000, least_examples: int = 3,
+          least_deviation: float = 0.0) -> Examples:
     """Index about ``sample_per_label`` toxic and as many clean examples.
 
     ``docs`` has ``doc_id, text``, ``labels`` has ``doc_id, toxic``; rows with a
-    NULL in either teach nothing.  Terms are those whose share of toxic and of
-    clean examples differs by ``least_deviation`` standard deviations or more,
-    at most ``max_terms`` of them, the most telling first.
+    NULL in either teach nothing.  Terms are those that ``least_examples`` or
+    more examples hold and whose share of toxic and of clean examples differs
+    by at least ``least_deviation`` standard deviations even without any one of
+    them.  A term's weight grows with the square root of that difference.
     """
     labels = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
@@ -137,29 +137,34 @@ def train(docs: DataFrame, labels: DataFrame, sample_per_label: int = 3000, max_
         return Examples(np.empty(0, np.int64), np.empty(0), {}, np.empty(0), prior=float(bool(n.get(1))) / 2)
     toxic, clean = F.col("toxic_docs") / n[1], F.col("clean_docs") / n[0]
     overall = (F.col("toxic_docs") + F.col("clean_docs")) / (n[0] + n[1])
-    deviation = F.abs(toxic - clean) / F.sqrt(overall * (1 - overall) * (1 / n[0] + 1 / n[1]) + 1e-9)
+    left = F.abs(toxic - clean) - F.when(toxic > clean, 1 / n[1]).otherwise(1 / n[0])  # without any one example
+    deviation = F.greatest(left, F.lit(0.0)) / F.sqrt(overall * (1 - overall) * (1 / n[0] + 1 / n[1]) + 1e-9)
     terms = (rows.select("toxic", F.explode(_term_array(F.col("text"))).alias("term")).groupBy("term")
              .agg(F.sum("toxic").alias("toxic_docs"), F.sum(1 - F.col("toxic")).alias("clean_docs"))
-             .where(deviation >= least_deviation).orderBy(deviation.desc(), "term").limit(max_terms).collect())
-    examples = Examples(np.empty(0, np.int64), np.empty(0), {r["term"]: i for i, r in enumerate(terms)},
-                        np.log((n[0] + n[1]) / np.array([r["toxic_docs"] + r["clean_docs"] for r in terms], float)) + 1e-3)
-
-    @F.udf("map<int,int>", useArrow=False)
-    def known(text):
-        return dict(examples.counts(text))
-
-    found = sorted(((r["doc_id"], r["toxic"], r["terms"]) for r in rows.select("doc_id", "toxic", known("text").alias("terms")).collect()),
-                   key=lambda r: (r[0], sorted(r[2].items())))
-    with_terms = [r for r in found if r[2]]
+             .where(F.col("toxic_docs") + F.col("clean_docs") >= least_examples).where(deviation >= least_deviation)
+             .select("term", (F.col("toxic_docs") + F.col("clean_docs")).alias("docs"), deviation.alias("deviation")).orderBy("term").toArrow())
+    idf = np.log((n[0] + n[1]) / terms["docs"].to_numpy()) + 1e-3
+    examples = Examples(np.empty(0, np.int64), np.empty(0), {t: i for i, t in enumerate(terms["term"].to_pylist())},
+                        idf * np.sqrt(terms["deviation"].to_numpy() + 0.01))
+
+    @F.pandas_udf("terms array<int>, counts array<int>")
+    def known(texts: pd.Series) -> pd.DataFrame:
+        counts = [sorted(examples.counts(text).items()) for text in texts]
+        return pd.DataFrame({"terms": [[t for t, _ in c] for c in counts], "counts": [[k for _, k in c] for c in counts]})
+
+    table = rows.select("doc_id", "toxic", known("text").alias("known")).select("doc_id", "toxic", "known.*").toArrow()
+    columns = [table[c].to_numpy() for c in ("terms", "counts")]
+    found = sorted(zip(table["doc_id"].to_pylist(), table["toxic"].to_pylist(), *columns), key=lambda r: (r[0], r[2].tolist(), r[3].tolist()))
+    with_terms = [r for r in found if len(r[2])]
     examples.ids = np.array([r[0] for r in with_terms], np.int64)
     examples.toxic = np.array([r[1] for r in with_terms], float)
     examples.prior = min(0.3, share.get(1, 0) / sum(share.values()))
-    vectors = [examples.vector(Counter(r[2])) for r in with_terms]
+    vectors = [examples.vector(dict(zip(r[2].tolist(), r[3].tolist()))) for r in with_terms]
     examples.index(vectors)
 
     votes = np.array([examples.vote(*examples.nearest(*v, besides=i)) for i, v in enumerate(vectors)]
                      + [examples.prior] * (len(found) - len(with_terms)))
-    truth = np.array([r[1] for r in with_terms] + [r[1] for r in found if not r[2]], float)
+    truth = np.array([r[1] for r in with_terms] + [r[1] for r in found if not len(r[2])], float)
     weight = np.where(truth == 1, share[1] / n[1], share[0] / n[0])
     examples.slope = _logistic(votes, truth, weight / weight.sum())
     return examples
@@ -183,7 +188,7 @@ def score(docs: DataFrame, examples: Examples, text_column: str = "text") -> Dat
 
     ``evidence`` lists the IDs of the nearest examples that are toxic, nearest
     first.  Whole texts are read; NULL, empty and wordless texts get the score
-    of a text without any telling term.
+    of a text without any known term.
     """
     @F.pandas_udf("score double, evidence array<bigint>")
     def judge(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -91,13 +91,27 @@ def test_toxicity_of_held_out_documents(spark, data_root):
     assert all(r.score < 0.7 for r in toxicity.score(spark.createDataFrame([(None,), ("",), ("!",)], "text string"), examples).collect())
 
 
+def test_toxicity_is_found_in_every_language(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    docs, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
+    found, total = Counter(), Counter()
+    for part in range(3):  # each document is held out once
+        examples = toxicity.train(docs, labels.where(f"doc_id % 3 <> {part}"))
+        toxic = docs.where(f"doc_id % 3 = {part}").join(labels.where("toxic = 1"), "doc_id")
+        for r in toxicity.score(toxic, examples).select("lang", "score").collect():
+            total[r.lang] += 1
+            found[r.lang] += r.score >= 0.7
+    assert len(total) >= 4
+    assert all(found[lang] >= 0.7 * n for lang, n in total.items()), (found, total)
+
+
 def test_nearest_examples_are_exact(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
     examples = toxicity.train(docs, labels, least_deviation=3.0)
     dense = []
     for i in range(len(examples.ids)):
-        dense.append({t: own[0] for t, (at, weights, _) in enumerate(examples.postings) if len(own := weights[at == i])})
+        dense.append({t: own[0] for t, (at, weights) in enumerate(examples.postings) if len(own := weights[at == i])})
     for r in docs.limit(40).collect():
         counts = examples.counts(r.text)
         if counts:
