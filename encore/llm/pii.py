@@ -2,15 +2,17 @@
 
 Fixed formats with their checks (address syntax, octet range, Luhn checksum,
 digit count) always count.  Looser patterns propose further spans, for which
-boosted trees, trained on which proposals pass the fixed formats, judge form
-and context; a span is added if its score reaches the level at which held-out
-proposals were right.  Everything runs as Spark expressions on the row that
-holds the text.
+boosted trees judge form and context.  They learn to tell spans of the fixed
+formats from made-up dates, amounts, versions and the like; other proposals
+teach nothing, as they may be personal or not.  A span is added if its score
+reaches the level at which held-out examples were right.  Everything runs as
+Spark expressions on the row that holds the text.
 """
 
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -37,6 +39,13 @@ LOOSE = {
     "number": r"(?<![\w@.%+-])[+(]?[0-9][0-9 ().-]{5,40}[0-9](?![\w@]|[ ().-]*[0-9])",
 }
 DIGITS = r"[0-9][0-9 ().-]{5,}[0-9]"
+#: Shapes of what is not personal, each # a digit and each x a letter: dates, spans of years, amounts, decimals,
+#: places, lists, order and book numbers, card-like numbers, versions; then quantities and names with an at sign.
+IMPERSONAL = (
+    "20##-0#-1#", "1#.0#.20##", "0#-1#-19##", "20##-0#-1# 1#", "19##-20##", "# ### ###", "## ### ###.##", "###.###.###", "#####.##", "3.########",
+    "##.#### ##.####", "# # # # # # #", "## ## ## ##", "########", "##########", "############", "978-#-##-######-#",
+    "################", "#### #### #### ####", "#.4##.#.#", "3##.#.##.#",
+    "#@##", "xxx@xxxx", "xxxxx@x#", "xxxx@xxx/xxx", "xx@(xxx", "xxxx@xxxx:##")
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -178,32 +187,66 @@ def _parse_trees(description: str) -> list[list]:
     return trees
 
 
+def _written_otherwise(found: Column) -> Column:
+    """A span as it is and in other usual forms.
+
+    Phone numbers: without country code and brackets, the groups joined by each
+    usual separator.  Addresses: a plain name at a domain without subdomain.
+    """
+    plain = F.regexp_replace(found, r"^([A-Za-z]+)[^@]*@(?:.*\.)?([A-Za-z0-9-]+\.[A-Za-z]+)$", "$1@$2")
+    own = F.regexp_replace(F.regexp_replace(found, r"^\+[0-9]{1,3}[ .-]?", ""), "[()]", "")
+    numbers = F.array(found, *(F.regexp_replace(own, "[ .-]+", separator) for separator in "- ."))
+    return F.when(_kind(found) == "phone", numbers).when(_kind(found) == "email", F.array(found, plain)).otherwise(F.array(found))
+
+
+def _impersonal(each: int = 200) -> list[tuple[str]]:
+    """Made-up texts that hold one number or name of each shape, which is not personal."""
+    rng = random.Random(1)
+
+    def fill(shape: str) -> str:
+        return re.sub("[#x]", lambda m: rng.choice("0123456789" if m[0] == "#" else "abcdefghijklmnopqrstuvwxyz"), shape)
+
+    return [(f"{fill('xxxx')} {rng.choice(('', '', '', '$', '#', '= '))}{fill(shape)} {fill('xxx')}",) for shape in IMPERSONAL for _ in range(each)]
+
+
 def train(docs: DataFrame, text_column: str = "text", sample_docs: int = 20_000, precision: float = 0.99,
           least_examples: int = 50) -> Judge:
     """Fit the judge on proposals from a sample of about ``sample_docs`` texts.
 
-    A proposal is right if it holds a span of a fixed format.  For each kind
-    the judge accepts scores from the lowest level at which at least
-    ``precision`` of ``least_examples`` or more held-out proposals were right;
-    a kind without such a level gets no further spans.
+    Proposals that hold a span of a fixed format are right, also in
+    other usual forms.  Made-up ones that are not personal are wrong.  Both count alike whatever their numbers.
+    For each kind the judge accepts scores from the lowest level at which at
+    least ``precision`` of ``least_examples`` or more held-out examples were
+    right; a kind without such a level gets no further spans.
     """
-    rows = hash_sample(docs.select(F.col(text_column).alias("text")).where("text is not null"), sample_docs, "text")
-    rows = rows.select(F.explode(proposals(F.col("text"))).alias("p"), F.pmod(F.xxhash64("text"), F.lit(3)).alias("part"))
-    rows = stored(rows.select(_kind(F.col("p.found")).alias("kind"), _holds_fixed(F.col("p.found")).cast("double").alias("label"), "part", "p"), "proposals")
+    def proposed(texts: DataFrame, label: float) -> DataFrame:
+        rows = texts.select(F.explode(proposals(F.col("text"))).alias("p"), F.pmod(F.xxhash64("text"), F.lit(3)).alias("part"))
+        return rows.where(_holds_fixed(F.col("p.found")) == bool(label)).select(_kind(F.col("p.found")).alias("kind"), F.lit(label).alias("label"), "part", "p")
+
+    texts = hash_sample(docs.select(F.col(text_column).alias("text")).where("text is not null"), sample_docs, "text")
+    right = proposed(texts, 1.0)
+    right = right.withColumn("written", F.explode(_written_otherwise(F.col("p.found")))).withColumn("p", F.col("p").withField("found", F.col("written"))).drop("written")
+    others = docs.sparkSession.createDataFrame(_impersonal(), "text string")
+    rows = stored(right.unionByName(proposed(others, 0.0)), "proposals")
     sizes = {r["label"]: r["count"] for r in rows.where("part > 0").groupBy("label").count().collect()}
     if len(sizes) < 2:
         return Judge([], {})
-    table = rows.select("label", "part", *(f(F.col("p")).cast("double").alias(n) for n, f in FEATURES.items()))
+    weight = F.when(F.col("label") == 1, sizes[0.0] / sizes[1.0]).otherwise(1.0).alias("weight")
+    table = rows.select("label", "part", weight, *(f(F.col("p")).cast("double").alias(n) for n, f in FEATURES.items()))
     table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(table.where("part > 0"))
-    model = GBTClassifier(maxIter=10, maxDepth=3, seed=1, checkpointInterval=-1).fit(table.select("features", "label"))
+    model = GBTClassifier(maxIter=10, maxDepth=3, seed=1, checkpointInterval=-1, weightCol="weight").fit(table.select("features", "label", "weight"))
     judge = Judge(list(zip(model.treeWeights, _parse_trees(model.toDebugString))), {})
     held = (rows.where("part = 0").groupBy("kind", F.floor(judge.score(F.col("p")) * 100).alias("percent"))
             .agg(F.count("*").alias("n"), F.sum("label").alias("right")).collect())
     for kind in KINDS:
+        own = sorted((r for r in held if r["kind"] == kind), key=lambda r: -r["percent"])
+        all_right = sum(r["right"] for r in own)
+        all_wrong = sum(r["n"] for r in own) - all_right
         n = right = 0
-        for r in sorted((r for r in held if r["kind"] == kind), key=lambda r: -r["percent"]):
+        for r in own:
             n, right = n + r["n"], right + r["right"]
-            if n >= least_examples and right >= precision * n:
+            true, false = right / max(1, all_right), (n - right) / max(1, all_wrong)
+            if n >= least_examples and true >= precision * (true + false):
                 judge.levels[kind] = r["percent"] / 100
     return judge
 

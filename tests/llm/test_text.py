@@ -167,3 +167,19 @@ def test_fixed_formats_match_plain_search(spark, sf001):
                 want.append(r.text[at:start] + f"<{kind}>")
             at = max(at, end)
         assert r.clean == (None if r.text is None else "".join(want) + r.text[at:])
+
+
+def test_personal_data_outside_the_fixed_formats(spark):
+    # Made-up phone numbers and addresses.
+    rng = random.Random(5)
+
+    def phone():
+        return f"({rng.randint(200, 999)}) 555-{rng.randint(0, 9999):04}"
+
+    docs = spark.createDataFrame([(f"call +1 {phone()} or write to {rng.choice('abcdef')}{i}@mail{i % 7}.example.com today",) for i in range(900)], "text string")
+    judge = pii.train(docs)
+    local = {phone(): "phone" for _ in range(20)} | {"212-555-0143": "phone", "212.555.0143": "phone", "info@m\u00fcller.example": "email", "anna.b@caf\u00e9.example.com": "email"}
+    other = ["2024-03-17", "17.03.2024", "1990-1995", "12 500 000", "20240317", "1.300.2.4", "4111111111111112", "5@12", "left@right"]
+    rows = spark.createDataFrame([(f"so {x} there",) for x in [*local, *other]], "text string")
+    got = {r.text[3:-6]: r.spans for r in pii.find(rows, judge).select("text", pii.listed(F.col("found")).alias("spans")).collect()}
+    assert got == {x: f"{kind}:3:{3 + len(x)}" for x, kind in local.items()} | dict.fromkeys(other, "")
