@@ -1,7 +1,7 @@
 """The operators applied to the tables of a folder, with the settings used in production.
 
 Each function takes a session and the folder that holds ``documents``,
-``labels``, ``pages`` and ``embeddings``, and returns one row per row of its
+``benchmark``, ``labels``, ``pages`` and ``embeddings``, and returns one row per row of its
 table unless it says otherwise.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import bpe, embeddings, exact_dedup, language, packing, pii, simhash, toxicity, warc
+from encore.llm import bpe, embeddings, exact_dedup, language, lexical, packing, pii, repeats, simhash, toxicity, warc
 from encore.llm.rows import KEY, corpus_table
 from encore.session import fresh_path
 
@@ -83,3 +83,17 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     examples = toxicity.train(docs, corpus_table(spark, sf_dir, "labels").where(~held_out()))
     return toxicity.score(docs.select("doc_id", "text"), examples).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "evidence")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What removing passages of 100 bytes that occur earlier leaves of every document."""
+    docs = repeats.mark_repeats(corpus_table(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return docs.select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), removed.alias("n_removed"),
+                       F.size("removed").cast("bigint").alias("n_spans"),
+                       F.sha2(repeats.kept_text(F.col("text"), F.col("removed")), 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical.search(corpus_table(spark, sf_dir, "documents"), corpus_table(spark, sf_dir, "benchmark"))
