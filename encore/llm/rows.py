@@ -72,15 +72,22 @@ def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped.select(*KEY), KEY, "left_anti").drop(*KEY)
 
 
+def hash_bound(size: int, distinct: int) -> int:
+    """The hash, of 63 bits, below which about ``size`` of ``distinct`` values lie."""
+    return (1 << 63) - 1 if distinct <= size else (size << 63) // distinct
+
+
 def hash_sample(df: DataFrame, size: int, *identity: str, by: Column | None = None) -> DataFrame:
-    """About ``size`` rows of ``df`` (per value of ``by``, if given), picked by a hash.
+    """About ``size`` distinct rows of ``df`` (per value of ``by``, if given), picked by a hash.
 
-    The same rows are picked at every run.  A group of at most ``size`` rows is
-    taken whole.  ``by`` must have few distinct values.
+    Rows that agree in the columns ``identity`` (and ``by``) count once, however
+    often they repeat.  The same are picked at every run, and a group of clearly
+    fewer is taken whole.  ``by`` must have few distinct values.
     """
-    group = F.lit("") if by is None else by.cast("string")
-    counts = df.groupBy(group.alias("g")).count().collect()
-    share = F.lit(0)
-    for r in counts:
-        share = F.when(group.eqNullSafe(F.lit(r["g"])), F.lit(int(min(1.0, size / r["count"]) * 1_000_000))).otherwise(share)
-    return df.where(F.pmod(F.xxhash64(F.lit("sample"), *identity), F.lit(1_000_000)) < share)
+    mark, group = "encore_sample_mark", "encore_sample_group"
+    df = df.withColumns({mark: F.shiftrightunsigned(F.xxhash64(F.lit("sample"), *identity), 1),
+                         group: F.lit("") if by is None else by.cast("string")})
+    bound = F.lit(-1)
+    for r in df.groupBy(group).agg(F.approx_count_distinct(mark).alias("distinct")).collect():
+        bound = F.when(F.col(group).eqNullSafe(F.lit(r[group])), F.lit(hash_bound(size, r["distinct"]))).otherwise(bound)
+    return df.where(F.col(mark) <= bound).dropDuplicates([*identity, group]).drop(mark, group)

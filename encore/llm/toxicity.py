@@ -2,10 +2,14 @@
 
 Texts are vectors of TF-IDF weights over all their words and word beginnings
 that a few examples hold; terms that tell toxic and clean examples apart weigh
-more, but none is left out, so rarer languages and vocabularies count too.  An
-inverted index gives the cosine with every example, so the neighbours are
-exact.  Their votes, weighted by cosine, are calibrated on the examples
-themselves.
+more, but none is left out, so rarer languages and vocabularies count too.
+
+Neighbours are found in a block-max index.  Similar examples lie in one block,
+and each term has its largest weight per block.  These bound the cosines a text
+can reach in a block, so blocks below the nearest examples so far are skipped and
+the neighbours stay exact.  Terms that many examples hold are kept as a matrix,
+whose products with many texts are taken at once.  The neighbours' votes,
+weighted by cosine, are calibrated on the examples themselves.
 """
 
 from __future__ import annotations
@@ -27,12 +31,78 @@ from encore.llm.rows import hash_sample, stored
 PREFIXES = (4, 5, 6)
 #: Words a worker remembers the terms of.
 MEMORY = 500_000
+#: Examples whose cosines share one upper bound.
+BLOCK = 256
+#: Terms that at least this share of the examples hold are kept as a matrix.
+COMMON = 0.1
+#: Texts compared with the examples at once.
+BATCH = 64
+#: An example and a weight, read together.
+_POSTING = np.dtype([("at", np.int32), ("weight", np.float32)])
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def _terms(word: str) -> set[str]:
+def _terms(word: str) -> list[str]:
     """The word itself and its beginnings, marked with a star."""
-    return {word} | {word[:n] + "*" for n in PREFIXES if len(word) > n}
+    return [word, *[word[:n] + "*" for n in PREFIXES if len(word) > n]]
+
+
+class Index:
+    """Unit vectors in blocks, with the largest weight of every term in each block."""
+
+    def __init__(self, at: np.ndarray, weights: np.ndarray, borders: np.ndarray, size: int):
+        held = np.diff(borders)
+        term = np.repeat(np.arange(len(held)), held)
+        common = held > max(BLOCK, COMMON * size)
+        self.column = np.where(common, np.cumsum(common) - 1, -1)
+        dense = common[term]
+        self.matrix = np.zeros((int(common.sum()), size))
+        self.matrix[self.column[term[dense]], at[dense]] = weights[dense]
+        self.size, self.blocks = size, -(-size // BLOCK)
+        self.postings = np.empty(int((~dense).sum()), _POSTING)
+        self.postings["at"], self.postings["weight"] = at[~dense], weights[~dense]
+        cell = term[~dense] * self.blocks + self.postings["at"] // BLOCK
+        self.starts = np.searchsorted(cell, np.arange(len(held) * self.blocks + 1)).astype(np.int32)
+        self.most = np.zeros(len(held) * self.blocks, np.float32)
+        np.maximum.at(self.most, cell, self.postings["weight"])
+        self.most = self.most.reshape(len(held), self.blocks)
+
+    def cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]], neighbours: int) -> Iterator[np.ndarray]:
+        """For each vector its cosines with all examples; those of skipped blocks are too low to count."""
+        for first in range(0, len(vectors), BATCH):
+            part = vectors[first:first + BATCH]
+            dense = np.zeros((len(part), len(self.matrix)))
+            for row, (terms, weights) in zip(dense, part):
+                columns = self.column[terms]
+                row[columns[columns >= 0]] = weights[columns >= 0]
+            for sums, (terms, weights) in zip(dense @ self.matrix, part):
+                rare = self.column[terms] < 0
+                self._add_rare(sums, terms[rare], weights[rare], neighbours)
+                yield sums
+
+    def _add_rare(self, sums: np.ndarray, terms: np.ndarray, weights: np.ndarray, neighbours: int) -> None:
+        bound = np.maximum.reduceat(sums, np.arange(0, self.size, BLOCK)) + weights @ self.most[terms] + 1e-6
+        order = np.argsort(-bound)
+        sure = -(-neighbours // BLOCK) + 1  # full blocks that hold enough examples to compare with
+        self._read(sums, terms, weights, np.sort(order[:sure]))
+        least = np.partition(sums, -neighbours)[-neighbours] if neighbours <= self.size else 0
+        self._read(sums, terms, weights, np.sort(order[sure:][bound[order[sure:]] >= least]))
+
+    def _read(self, sums: np.ndarray, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> None:
+        """Add the postings of ``terms`` in ``blocks``."""
+        if not len(blocks) or not len(terms):
+            return
+        # Neighbouring blocks of a term lie next to each other and are read as one.
+        new = np.flatnonzero(np.concatenate([[True], np.diff(blocks) > 1]))
+        first, last = blocks[new], blocks[np.append(new[1:], len(blocks)) - 1] + 1
+        row = terms * self.blocks
+        starts = np.concatenate([self.starts[row + b] for b in first])
+        lengths = np.concatenate([self.starts[row + b] for b in last]) - starts
+        ends = np.cumsum(lengths)
+        where = np.repeat(starts - ends + lengths, lengths)
+        where += np.arange(len(where))
+        read = self.postings.view(np.int64)[where].view(_POSTING)
+        sums += np.bincount(read["at"], np.repeat(np.tile(weights, len(first)), lengths) * read["weight"], self.size)
 
 
 @dataclass
@@ -50,54 +120,72 @@ class Examples:
     prior: float = 0.1
     slope: tuple[float, float] = (1.0, 0.0)
     seen: dict[str, tuple[int, ...]] = field(default_factory=dict)
+    blocks: Index | None = None  #: made by each worker when it first needs it
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"seen": {}}
+        return self.__dict__ | {"seen": {}, "blocks": None}
 
-    def counts(self, text: str) -> Counter:
+    def counts(self, text: str) -> dict[int, int]:
         """How often each known term occurs in a text."""
-        return Counter(chain.from_iterable(map(self._known, text.lower().split())))
+        terms, times = self._counted(text)
+        return dict(zip(terms.tolist(), times.astype(np.int64).tolist()))
+
+    def _counted(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        words = Counter(text.lower().split())
+        terms = list(map(self._known, words))
+        times = np.repeat(np.fromiter(words.values(), np.int64, len(words)), list(map(len, terms)))
+        found, where = np.unique(np.fromiter(chain.from_iterable(terms), np.int64, len(times)), return_inverse=True)
+        return found, np.bincount(where, times, len(found))
 
     def _known(self, chunk: str) -> tuple[int, ...]:
         terms = self.seen.get(chunk)
         if terms is None:
-            terms = tuple(i for w in _WORD.findall(chunk) for i in sorted({self.terms.get(t, -1) for t in _terms(w)}) if i >= 0)
+            terms = tuple([self.terms[t] for w in _WORD.findall(chunk) for t in _terms(w) if t in self.terms])
             if len(self.seen) < MEMORY and len(chunk) < 64:
                 self.seen[chunk] = terms
         return terms
 
     def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
         """Terms and weights of unit length."""
-        terms = np.fromiter(counts, np.int64, len(counts))
-        weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[terms]
+        return self._unit(np.fromiter(counts, np.int64, len(counts)), np.fromiter(counts.values(), float, len(counts)))
+
+    def _unit(self, terms: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weights = (1 + np.log(times)) * self.idf[terms]
         return terms, weights / np.sqrt(weights @ weights)
 
+    def vector_of(self, text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
+        """The vector of a text, or None if it holds no known term."""
+        terms, times = self._counted(text or "")
+        return self._unit(terms, times) if len(terms) else None
+
     def index(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
         terms = np.concatenate([t for t, _ in vectors] or [np.empty(0, np.int64)])
         order = np.argsort(terms, kind="stable")
         self.at = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])[order]
         self.weights = np.concatenate([w for _, w in vectors] or [np.empty(0)])[order]
         self.borders = np.searchsorted(terms[order], np.arange(len(self.terms) + 1)).tolist()
+        self.blocks = None
 
     @property
     def postings(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each term the examples that hold it, and their weights."""
         return ((self.at[s:e], self.weights[s:e]) for s, e in zip(self.borders, self.borders[1:]))
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, besides: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The examples of highest cosine (ties: first ones) and their cosines, without ``besides``."""
-        cosines = np.zeros(len(self.ids))
-        for first in range(0, len(terms), 1000):
-            spans = [slice(self.borders[t], self.borders[t + 1]) for t in terms[first:first + 1000].tolist()]
-            own = np.repeat(weights[first:first + 1000], [s.stop - s.start for s in spans])
-            own *= np.concatenate([self.weights[s] for s in spans])
-            cosines += np.bincount(np.concatenate([self.at[s] for s in spans]), own, len(cosines))
-        if besides >= 0:
-            cosines[besides] = 0
-        n = min(self.neighbours, len(cosines))
-        best = np.flatnonzero((cosines >= np.partition(cosines, -n)[-n]) & (cosines > 0))
-        best = best[np.argsort(-cosines[best], kind="stable")][:n]
-        return best, cosines[best]
+    def nearest_to(self, vectors: list[tuple[np.ndarray, np.ndarray]], besides: list[int] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each vector the examples of highest cosine (ties: first ones) and their cosines, without the one ``besides``."""
+        if not self.blocks:
+            self.blocks = Index(self.at, self.weights, np.array(self.borders), len(self.ids))
+        n = min(self.neighbours, len(self.ids))
+        for i, cosines in enumerate(self.blocks.cosines(vectors, n + (besides is not None))):
+            if besides is not None:
+                cosines[besides[i]] = 0
+            best = np.flatnonzero((cosines >= np.partition(cosines, -n)[-n]) & (cosines > 0))
+            best = best[np.argsort(-cosines[best], kind="stable")][:n]
+            yield best, cosines[best]
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The examples nearest to one vector, see :meth:`nearest_to`."""
+        return next(self.nearest_to([(terms, weights)]))
 
     def vote(self, found: np.ndarray, cosines: np.ndarray) -> float:
         """Share of toxic neighbours by cosine; one more vote of weight 1 stands for the usual share."""
@@ -160,9 +248,12 @@ def train(docs: DataFrame, labels: DataFrame, sample_per_label: int = 3000, leas
     examples.toxic = np.array([r[1] for r in with_terms], float)
     examples.prior = min(0.3, share.get(1, 0) / sum(share.values()))
     vectors = [examples.vector(dict(zip(r[2].tolist(), r[3].tolist()))) for r in with_terms]
+    order = _similar_together(vectors, len(idf))
+    with_terms, vectors = [with_terms[i] for i in order], [vectors[i] for i in order]
+    examples.ids, examples.toxic = examples.ids[order], examples.toxic[order]
     examples.index(vectors)
 
-    votes = np.array([examples.vote(*examples.nearest(*v, besides=i)) for i, v in enumerate(vectors)]
+    votes = np.array([examples.vote(*near) for near in examples.nearest_to(vectors, list(range(len(vectors))))]
                      + [examples.prior] * (len(found) - len(with_terms)))
     truth = np.array([r[1] for r in with_terms] + [r[1] for r in found if not len(r[2])], float)
     weight = np.where(truth == 1, share[1] / n[1], share[0] / n[0])
@@ -170,6 +261,17 @@ def train(docs: DataFrame, labels: DataFrame, sample_per_label: int = 3000, leas
     return examples
 
 
+def _similar_together(vectors: list[tuple[np.ndarray, np.ndarray]], terms: int, directions: int = 4) -> np.ndarray:
+    """An order of vectors in which similar ones are close: by the signs of their main directions."""
+    at = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])
+    term, weight = (np.concatenate(parts) if parts else np.empty(0, np.int64) for parts in (list(x) for x in zip(*vectors) or ((), ())))
+    near = np.random.default_rng(0).standard_normal((len(vectors), directions))
+    for _ in range(10):  # power iteration
+        across = np.stack([np.bincount(term, weight * column[at], terms) for column in near.T], 1)
+        near = np.linalg.qr(np.stack([np.bincount(at, weight * column[term], len(vectors)) for column in across.T], 1))[0]
+    return np.lexsort((near[:, 1], *(near[:, i] > 0 for i in range(1, near.shape[1]))))
+
+
 def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 1e-4) -> tuple[float, float]:
     """Slope and shift of a logistic curve fitted by Newton's method."""
     x = np.stack([x, np.ones(len(x))], 1)
@@ -193,12 +295,14 @@ def score(docs: DataFrame, examples: Examples, text_column: str = "text") -> Dat
     @F.pandas_udf("score double, evidence array<bigint>")
     def judge(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for series in texts:
+            nothing = np.empty(0, np.int64), np.empty(0)
             scores, evidence = [], []
-            for text in series:
-                counts = examples.counts(text) if text else None
-                found, cosines = examples.nearest(*examples.vector(counts)) if counts else (np.empty(0, np.int64), np.empty(0))
-                scores.append(examples.score(examples.vote(found, cosines)))
-                evidence.append(examples.ids[found[examples.toxic[found] == 1]])
+            for first in range(0, len(series), BATCH):
+                vectors = [examples.vector_of(text) for text in series[first:first + BATCH]]
+                near = examples.nearest_to([v for v in vectors if v])
+                for found, cosines in (next(near) if v else nothing for v in vectors):
+                    scores.append(examples.score(examples.vote(found, cosines)))
+                    evidence.append(examples.ids[found[examples.toxic[found] == 1]])
             yield pd.DataFrame({"score": scores, "evidence": evidence})
 
     return (docs.withColumn("encore_toxicity", judge(F.col(text_column)))
