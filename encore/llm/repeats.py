@@ -103,7 +103,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Snippets of a batch of texts, each distinct one once.
 
     Later copies within the batch are known to repeat: they come as rows
-    without a snippet, adjoining ones as one.
+    without a snippet, adjoining ones as one, under their document's own key.
     """
     for batch in batches:
         seen: set[bytes] = set()
@@ -125,11 +125,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         continue
                     if at > end:
                         if end:
-                            out.append((None, *doc, begin, end - begin, None, None))
+                            out.append((doc[2], *doc, begin, end - begin, None, None))
                         begin = at
                     end = at + len(snippet)
             if end:
-                out.append((None, *doc, begin, end - begin, None, None))
+                out.append((doc[2], *doc, begin, end - begin, None, None))
             if len(out) > 20_000:
                 yield _rows(out, _SNIPPET)
                 out = []
@@ -193,7 +193,10 @@ def _factors(rows: list[dict]) -> list[tuple]:
 
 
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated spans of snippets that arrive by key, equal ones together and in the order of the corpus."""
+    """Repeated spans of snippets that arrive by key, equal ones together and in the order of the corpus.
+
+    Rows without a snippet are such spans already.
+    """
     held: list[dict] = []  # distinct snippets that wait to be put in suffix order
     group: list[dict] = []  # distinct snippets of the current key
     size = 0
@@ -204,6 +207,9 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans: list[tuple] = []
         for r in batch.to_pylist():
+            if r["snippet"] is None:
+                spans.append((r[FILE], r[ROW], r["start"], r["length"]))
+                continue
             if group and r["key"] == group[-1]["key"] and r["snippet"] == group[-1]["snippet"]:
                 spans.append((r[FILE], r[ROW], r["start"], r["length"]))
                 continue
@@ -252,12 +258,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     runs = stored(texts.select(*KEY, "text").mapInArrow(_file, f"key bigint, {FILE} bigint, {ROW} bigint, start bigint, windows bigint, inner boolean"), "window-runs")
     shared = stored(runs.groupBy("key").agg(F.count("*").alias("runs"), F.max("inner").alias("any")).where("runs > 1 or any"), "shared-keys")
     run = F.struct("start", "windows", "key", "inner", (F.col("runs") > HOT).alias("hot"))
-    found = stored(runs.join(shared, "key").groupBy(*KEY).agg(F.collect_list(run).alias("runs")), "shared-runs")
+    found = runs.join(shared, "key").groupBy(*KEY).agg(F.collect_list(run).alias("runs"))
     snippet = f"key bigint, doc_id bigint, {FILE} bigint, {ROW} bigint, start bigint, length bigint, inner boolean, snippet binary"
-    cut = stored(texts.join(found, KEY).select(*KEY, "doc_id", "text", "runs").mapInArrow(_cut, snippet), "snippets")
-    matched = (cut.where("key is not null").repartition("key").sortWithinPartitions("key", "snippet", "doc_id", *KEY, "start")
-               .mapInArrow(_match, f"{FILE} bigint, {ROW} bigint, start bigint, length bigint"))
-    spans = cut.where("key is null").select(*KEY, "start", "length").unionByName(matched)
+    spans = (texts.join(found, KEY).select(*KEY, "doc_id", "text", "runs").mapInArrow(_cut, snippet)
+             .repartition("key").sortWithinPartitions("key", "snippet", "doc_id", *KEY, "start")
+             .mapInArrow(_match, f"{FILE} bigint, {ROW} bigint, start bigint, length bigint"))
     return (spans.groupBy(*KEY).agg(F.collect_list(F.struct("start", "length")).alias("spans"))
             .mapInArrow(_joined, f"{FILE} bigint, {ROW} bigint, removed array<struct<start: bigint, end: bigint>>"))
 
