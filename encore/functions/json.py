@@ -31,11 +31,23 @@ class Coerced:
 def raw_text(v: Column, path: str) -> Column:
     """The value at ``path`` of a parsed record as text.
 
-    Strings come as they are and numbers as their JSON text.
+    Strings come as they are.  Numbers do too, except for those that
+    :func:`rewritten` finds.
     """
     return F.try_variant_get(v, path, "string")
 
 
+def rewritten(v: Column, path: str, raw: Column, text: Column) -> Column:
+    """Whether the value at ``path`` of the record parsed from ``text`` is a number that ``raw`` may spell differently.
+
+    Parsed records keep a number's value but not its zeros and exponent:
+    ``200.0`` becomes ``200`` and ``1e3`` becomes ``1000.0``.
+    """
+    kind = F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+    other = kind.rlike("^(DECIMAL|DOUBLE|FLOAT)") | ((raw == "0") & (kind == "BIGINT") & text.contains("-0"))
+    return F.coalesce(F.when(raw.rlike("^-?([0-9]|Infinity)"), other), F.lit(False))
+
+
 def only_object(text: Column) -> Column:
     """The JSON object a text consists of, or NULL if it holds anything else.
 

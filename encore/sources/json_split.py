@@ -3,12 +3,15 @@
 Spark's JSON parser reads the first value of a text and ignores what follows,
 so a log line holding two records would silently lose one.  Lines that are not
 one single object, and only those, are sent here and come back as one JSON
-array of the original object texts, which Spark then parses itself.
+array of the original object texts, which Spark then parses itself.  A second
+array holds the same objects with every number as a string, since parsing loses
+how a number was written.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pandas as pd
@@ -20,6 +23,12 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _WHITE_SPACE = " \t\n\r"
+_STRING_OR_NUMBER = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|-?[0-9][0-9.eE+-]*', re.DOTALL)
+
+
+def quoted_numbers(text: str) -> str:
+    """JSON text whose numbers are strings holding them as written."""
+    return _STRING_OR_NUMBER.sub(lambda m: m[0] if m[0][0] == '"' else f'"{m[0]}"', text)
 
 
 def split_objects(text: str | None) -> tuple[str | None, str | None]:
@@ -50,10 +59,17 @@ def split_objects(text: str | None) -> tuple[str | None, str | None]:
 
 
 _SPLIT_TYPE = T.StructType([T.StructField("text", T.StringType()),
+                            T.StructField("quoted", T.StringType()),
                             T.StructField("reason", T.StringType())])
 
 
 @F.pandas_udf(_SPLIT_TYPE)
 def split_objects_udf(values: pd.Series) -> pd.DataFrame:
     pairs = [split_objects(v) if isinstance(v, str) else (None, None) for v in values]
-    return pd.DataFrame(pairs, columns=["text", "reason"])
+    return pd.DataFrame([(text, text and quoted_numbers(text), reason) for text, reason in pairs],
+                        columns=["text", "quoted", "reason"])
+
+
+@F.pandas_udf(T.StringType())
+def quoted_numbers_udf(values: pd.Series) -> pd.Series:
+    return pd.Series([quoted_numbers(v) if isinstance(v, str) else None for v in values], dtype=object)

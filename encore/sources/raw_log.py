@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.functions.json import (decimal_value, epoch_value, integer_value, not_scalar, only_object,
-                                   raw_text, reason_for, text_value)
+                                   raw_text, reason_for, rewritten, text_value)
 from encore.operators.surrogate import surrogate_id
 from encore.session import fresh_path, materialize_into
 from encore.sources.json_split import split_objects_udf
@@ -104,9 +106,14 @@ def rejected_rows(parsed: DataFrame, load_id: str, file_col: str, line: Column |
 
 
 def _raw_record(e: Column, paths: list[str]) -> Column:
-    """The texts of one record, and the first text column whose value is none."""
-    texts = {c: (p, raw_text(e, p)) for c, p in zip(schemas.LOG_COLUMNS, paths)}
-    wrong = [F.when(not_scalar(e, *texts[c]), F.lit(c)) for c in schemas.LOG_TEXT_COLUMNS]
+    """The texts of one record, and the first text column whose value is none.
+
+    ``e`` holds the record parsed as it is and with its numbers as strings; the
+    latter serve text columns, which take numbers as written.
+    """
+    texts = {c: (p, raw_text(e["quoted" if c in schemas.LOG_TEXT_COLUMNS else "plain"], p))
+             for c, p in zip(schemas.LOG_COLUMNS, paths)}
+    wrong = [F.when(not_scalar(e["plain"], *texts[c]), F.lit(c)) for c in schemas.LOG_TEXT_COLUMNS]
     return F.struct(*[raw.alias(c) for c, (_, raw) in texts.items()], F.coalesce(*wrong).alias("_no_text"))
 
 
@@ -145,20 +152,26 @@ def parse_log_lines(lines: DataFrame, paths: list[str] | None = None,
     ``path`` is an unused folder every executor reaches, by default a fresh one
     below the shared folder.  Lines that are one JSON object, nearly all of
     them, are converted on the way and keep only their reported beginning.
-    The others are stored as they are and split when read back, so the Python
-    helper never sees a usual line.
+    The others are stored as they are and split when read back, as are lines
+    with a number such as ``200.0`` in a text column, so the Python helper
+    never sees a usual line.
     """
     paths = check_paths(paths if paths is not None else default_paths())
     value, records = F.col("value"), F.col("records")
     first = lines.select("file", "line", "value", only_object(value).alias("_one"))
-    first = first.select("file", "line", "value", F.when(F.col("_one").isNotNull(), F.array("_one")).alias("_elems"))
+    one = F.col("_one")
+    texts = [p for c, p in zip(schemas.LOG_COLUMNS, paths) if c in schemas.LOG_TEXT_COLUMNS]
+    respelt = reduce(or_, [rewritten(one, p, raw_text(one, p), value) for p in texts])
+    first = first.select("file", "line", "value", F.when(one.isNotNull() & ~respelt, F.array(
+        F.struct(one.alias("plain"), one.alias("quoted")))).alias("_elems"))
     first = _convert(first, paths, max_bytes, scale).withColumn(
         "value", F.when(records.isNull(), value).otherwise(F.substring(value, 1, REPORTED)))
     stored = materialize_into(first, path or fresh_path(lines.sparkSession, "log-parse"))
 
     rest = stored.where(records.isNull()).select("file", "line", "value", split_objects_udf(value).alias("_split"))
-    elems = F.try_variant_get(F.try_parse_json(F.col("_split.text")), "$", "array<variant>")
-    rest = _convert(rest.withColumn("_elems", elems), paths, max_bytes, scale)
+    plain, quoted = (F.try_variant_get(F.try_parse_json(F.col(f"_split.{c}")), "$", "array<variant>") for c in ("text", "quoted"))
+    rest = rest.withColumn("_elems", F.zip_with(plain, quoted, lambda p, q: F.struct(p.alias("plain"), q.alias("quoted"))))
+    rest = _convert(rest, paths, max_bytes, scale)
     no_records = F.when(records.isNull(), F.coalesce(F.col("_split.reason"), F.lit("invalid JSON")))
     value_err = F.try_element_at(F.filter(records, lambda r: r["_err"].isNotNull()), F.lit(1))["_err"]
     columns = ["file", "line", "value", "records"]

@@ -230,3 +230,17 @@ def test_sample_of_plays(spark):
                                   "songplay_id int, start_time string, user_id int, level string, location string, user_agent string")
     got = [tuple(r) for r in sample_plays(plays).collect()]
     assert len(set(got)) == 5 and set(got) <= {("t", i, "free", "Paris") for i in range(7)}
+
+
+def test_numbers_in_text_columns_stay_as_written(spark):
+    numbers = ["200.0", "1.50", "1e3", "-0", "0.0", "12345678901234567890.10", "1E400", "7"]
+    text = '{"sessionId": %s, "status": 200, "song": "a \\"1.50\\" b", "length": 3.50, "itemInSession": 2.0}'
+    lines = [text % n for n in numbers] + ['{"status": 2.0} {"status": "3.0"}', '{"status": [1.0]}']
+    records, rejects = load(spark, lines)
+    got = {(r["sessionId"], r["status"], r["song"], r["length"], r["itemInSession"]) for r in records.collect()}
+    assert got == {(n, "200", 'a "1.50" b', 4, 2) for n in numbers} | {(None, s, None, None, None) for s in ("2.0", "3.0")}
+    assert [r["line"] for r in rejects.collect()] == [len(lines)]
+
+    files = [(f"{n}.json", '{"title": %s,\n "song_id": "S 2.0", "year": 1990.0}' % n) for n in numbers]
+    songs = parse_song_files(spark.createDataFrame(files, "path string, text string")).records().collect()
+    assert {(r["title"], r["song_id"], r["year"]) for r in songs} == {(n, "S 2.0", 1990) for n in numbers}
