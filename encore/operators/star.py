@@ -118,7 +118,8 @@ def weigh(songplays: DataFrame, columns: list[str]) -> DataFrame:
     return songplays.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _signed_in(events: DataFrame) -> DataFrame:
+def signed_in(events: DataFrame) -> DataFrame:
+    """Events of signed-in users, with a time."""
     auth = F.col("auth")
     return events.where(auth.isNotNull() & (auth != schemas.LOGGED_OUT) & F.col("ts").isNotNull())
 
@@ -131,24 +132,33 @@ def users_latest(events: DataFrame) -> DataFrame:
     group limit), so a very active user does not send all their events to one
     task.
     """
+    return user_rows(latest_states(signed_in(events)))
+
+
+def latest_states(events: DataFrame) -> DataFrame:
+    """Of each user ID text's events those at its latest time."""
     w = Window.partitionBy("userId").orderBy(F.col("ts").desc())
-    kept = (_signed_in(events)
-            .select("userId", "firstName", "lastName", "gender", "level", "ts")
+    return (events.select("userId", "firstName", "lastName", "gender", "level", "ts")
             .withColumn("_rank", F.rank().over(w))
-            .where(F.col("_rank") == 1))
-    return kept.select(
+            .where(F.col("_rank") == 1).drop("_rank"))
+
+
+def user_rows(states: DataFrame, *more: Column) -> DataFrame:
+    """User dimension rows of events, with further columns of theirs."""
+    return states.select(
         int_text("userId").alias("user_id"),
         F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"),
         "gender", "level",
         F.col("userId").alias("_src_user_id"),
+        *more,
     )
 
 
 def users_latest_single(events: DataFrame) -> DataFrame:
     """One row per user ID text, all attributes from one event at the latest time."""
     state = F.struct("firstName", "lastName", "gender", "level")
-    g = (_signed_in(events).groupBy("userId")
+    g = (signed_in(events).groupBy("userId")
          .agg(F.max_by(state, "ts").alias("s")))
     return g.select(
         int_text("userId").alias("user_id"),

@@ -16,6 +16,7 @@ from encore.operators import star
 from encore.plans import analytics, approximate, loads, profiling
 from encore.plans.incremental import IncrementalLogLoad
 from encore.plans.named import run_named_query as _run_named
+from encore.plans.warehouse_updates import WarehouseUpdates
 from encore.session import fresh_path
 from encore.sources.raw_log import parse_log_lines, read_paths, select_day
 from encore.sources.raw_songs import select_prefix
@@ -272,6 +273,19 @@ def incremental_log_load(spark: SparkSession, folder: str) -> DataFrame:
     return loader.staged()
 
 
+def incremental_warehouse_load(spark: SparkSession, folder: str, batches: int = 2) -> DataFrame:
+    """Song and log files arriving in batches, each run bringing the whole warehouse up to date.
+
+    Files are dealt to batches without regard to their dates, so log events come
+    late and songs come after their plays.  Returns the play facts.
+    """
+    files, lines, paths = raw_inputs(spark, folder)
+    warehouse = WarehouseUpdates(spark, fresh_path(spark, "incremental_warehouse_load"), paths)
+    for batch in range(batches):
+        warehouse.run(*[df.where(F.pmod(F.xxhash64(name), F.lit(batches)) == batch) for df, name in ((files, "path"), (lines, "file"))])
+    return warehouse.table("songplays")
+
+
 # ---------------------------------------------------------------- analytics
 
 def sample_plays(spark: SparkSession, folder: str) -> DataFrame:
