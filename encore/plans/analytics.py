@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.operators import star
 from encore.operators.star_sql import STAR_SQL
 from encore.operators.topk import top_k, top_k_per_group
 
@@ -36,6 +37,23 @@ def sample_plays(songplays: DataFrame, n: int = 5) -> DataFrame:
     return songplays.select("start_time", "user_id", "level", "location").limit(n)
 
 
+def first_matching_plays(events: DataFrame, catalog: DataFrame, n: int = 5, probes: tuple[int, ...] = (200, 20_000)) -> DataFrame:
+    """``n`` play facts: time, user, tier and place; all of them if there are fewer.
+
+    A growing number of plays is fetched and matched with the catalog until
+    enough of them match, so the log is read whole only if hardly any play does.
+    """
+    spark, shown = events.sparkSession, ["start_time", "user_id", "level", "location"]
+    played = star.plays(events).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
+    for size in probes:
+        some = spark.createDataFrame(played.take(size), played.schema)
+        found = star.songplay_facts(some, catalog).select(*shown).limit(n)
+        rows = found.collect()
+        if len(rows) == n:
+            return spark.createDataFrame(rows, found.schema)
+    return star.songplay_facts(events, catalog).select(*shown).limit(n)
+
+
 def top_songs(plays: DataFrame, songs: DataFrame, artists: DataFrame, k: int = 10) -> DataFrame:
     """The k most played (song title, artist name) pairs; namesakes merge."""
     g = _with_songs_and_artists(plays, songs, artists, [])

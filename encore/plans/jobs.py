@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.operators import star
-from encore.plans import analytics, approximate, loads, profiling
+from encore.plans import analytics, approximate, histories, loads, profiling, recommendations
+from encore.plans.catalog_copy import CatalogCopy
 from encore.plans.incremental import IncrementalLogLoad
 from encore.plans.named import run_named_query as _run_named
 from encore.plans.warehouse_updates import WarehouseUpdates
@@ -65,7 +66,7 @@ def star_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     ev, cat = staged(spark, folder)
     return {
         "event_staging": ev, "song_staging": cat,
-        "songplays": star.songplay_facts(ev, cat),
+        "songplays": star.songplay_facts(*staged_plays(spark, folder)),
         "users": star.public(star.users_latest(ev)),
         "songs": star.public(star.songs_dim(cat)),
         "artists": star.public(star.artists_dim(cat)),
@@ -273,6 +274,16 @@ def incremental_log_load(spark: SparkSession, folder: str) -> DataFrame:
     return loader.staged()
 
 
+def catalog_compaction(spark: SparkSession, folder: str, batches: int = 2) -> DataFrame:
+    """Raw song files compacted batch by batch; song staging is filled from the copy, which is returned."""
+    files = read_table(spark, folder, "song_files")
+    copy = CatalogCopy(spark, fresh_path(spark, "catalog_compaction"))
+    for batch in range(batches):
+        copy.add(files.where(F.pmod(F.xxhash64("path"), F.lit(batches)) <= batch))  # each batch holds the ones before
+    copy.fill_staging(Warehouse.fresh(spark, "catalog_compaction"))
+    return copy.songs()
+
+
 def incremental_warehouse_load(spark: SparkSession, folder: str, batches: int = 2) -> DataFrame:
     """Song and log files arriving in batches, each run bringing the whole warehouse up to date.
 
@@ -290,7 +301,7 @@ def incremental_warehouse_load(spark: SparkSession, folder: str, batches: int =
 
 def sample_plays(spark: SparkSession, folder: str) -> DataFrame:
     """A handful of play facts: time, user, tier and place."""
-    return analytics.sample_plays(star_tables(spark, folder)["songplays"])
+    return analytics.first_matching_plays(*staged_plays(spark, folder))
 
 
 def top_songs(spark: SparkSession, folder: str) -> DataFrame:
@@ -465,6 +476,32 @@ def unmatched_plays(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.unmatched_plays(ev, cat)
 
 
+def repairable_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Unmatched plays that would match but for case or outer spaces, with the songs they mean."""
+    return profiling.repairable_plays(*staged_plays(spark, folder))
+
+
+def users_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's tiers as dated periods, written as a table."""
+    ev, _ = staged(spark, folder)
+    wh = Warehouse.fresh(spark, "users_history")
+    wh.create(["users_history"])
+    wh.append("users_history", histories.users_history(ev))
+    return wh.table("users_history")
+
+
+def session_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's idle time between consecutive sessions."""
+    return histories.session_gaps(listen_log(spark, folder))
+
+
+def recommend_songs(spark: SparkSession, folder: str, before: str = "2026-12-01") -> DataFrame:
+    """Ten songs for every listener that they have not played yet, learned from all plays before a date."""
+    ev, cat = staged_plays(spark, folder)
+    ev = ev.where(F.col("ts") < F.lit(before).cast("timestamp_ntz"))
+    return recommendations.recommend_songs(star.weighted_songplays(ev, cat, ["user_id", "song_id"]))
+
+
 def play_match_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Plays by the number of catalog records they match: where fact fan-out comes from."""
     ev, cat = staged_plays(spark, folder)

@@ -7,7 +7,7 @@ will fail a cast, which records repeat, which artists disagree.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore import schemas
@@ -93,6 +93,19 @@ def unmatched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return ev.join(rec, star.match_condition(ev, rec), "left_anti").select("song", "artist", "plays")
 
 
+def repairable_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Unmatched plays whose texts differ from a catalog record only in case or outer spaces, with the song meant.
+
+    One row per (song, artist) text and distinct song meant, each with all plays of that text.
+    """
+    def alike(text: str) -> Column:
+        return F.upper(F.trim(F.col(text)))
+
+    lost = unmatched_plays(events, catalog).withColumns({"_title": alike("song"), "_name": alike("artist")})
+    meant = catalog.select(alike("title").alias("_title"), alike("artist_name").alias("_name"), "song_id", "artist_id").distinct()
+    return lost.join(meant, ["_title", "_name"]).select("song", "artist", "song_id", "artist_id", "plays")
+
+
 def play_match_fanout(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Plays by the number of catalog records they match; facts = plays times matches."""
     ev, rec = _play_keys(events), _record_keys(catalog)
@@ -269,6 +282,9 @@ UNMATCHED_PLAYS_SQL = STAR_SQL + (
     f"SELECT song, artist, count(*)::BIGINT AS plays FROM ev WHERE page = '{schemas.PLAY_PAGE}' "
     "AND NOT EXISTS (SELECT 1 FROM cat WHERE cat.title = ev.song AND cat.artist_name = ev.artist) "
     "GROUP BY song, artist")
+REPAIRABLE_PLAYS_SQL = UNMATCHED_PLAYS_SQL.replace("SELECT song, artist, count(*)", ", lost AS (SELECT song, artist, count(*)") + (
+    ") SELECT DISTINCT lost.song, lost.artist, cat.song_id, cat.artist_id, lost.plays FROM lost JOIN cat "
+    "ON upper(trim(lost.song, ' ')) = upper(trim(cat.title, ' ')) AND upper(trim(lost.artist, ' ')) = upper(trim(cat.artist_name, ' '))")
 PLAY_MATCH_FANOUT_SQL = STAR_SQL + (
     "SELECT m AS matches, count(*)::BIGINT AS plays, (count(*) * m)::BIGINT AS facts FROM ev "
     "JOIN (SELECT title, artist_name, count(*)::BIGINT AS m FROM cat GROUP BY 1, 2) k "

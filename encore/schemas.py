@@ -69,6 +69,11 @@ def event_staging_schema(scale: int = STAGING_SCALE) -> T.StructType:
     return _struct([("id", L)] + [(c, types[c]) for c in LOG_COLUMNS])
 
 
+def traced(schema: T.StructType) -> T.StructType:
+    """``schema`` with the file and line a record comes from."""
+    return T.StructType([*schema.fields, T.StructField("file", S), T.StructField("line", L)])
+
+
 def song_staging_schema(scale: int = STAGING_SCALE) -> T.StructType:
     types = {c: S for c in SONG_TEXT_COLUMNS}
     types.update({c: I for c in SONG_INTEGER_COLUMNS})
@@ -91,6 +96,8 @@ ARTISTS = _struct([("artist_id", S), ("name", S), ("location", S),
                    ("latitude", T.DecimalType(7, 5)), ("longitude", T.DecimalType(8, 5))])
 TIME = _struct([("start_time", TS), ("hour", SMALL), ("day", SMALL), ("week", SMALL),
                 ("month", SMALL), ("year", SMALL), ("weekday", B)])
+USERS_HISTORY = _struct([("user_id", I), ("first_name", S), ("last_name", S), ("gender", S), ("level", S),
+                         ("valid_from", TS), ("valid_to", TS)])
 LOAD_ERRORS = _struct([("load_id", S), ("file", S), ("line", L), ("value", S), ("err_reason", S)])
 
 # Typed input tables as they arrive.
@@ -121,6 +128,7 @@ TABLE_SCHEMAS = {
     "artists": ARTISTS,
     "time": TIME,
     "load_errors": LOAD_ERRORS,
+    "users_history": USERS_HISTORY,  # made on request
 }
 
 # Tables whose first column is a generated surrogate key.

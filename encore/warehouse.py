@@ -31,11 +31,12 @@ class Warehouse:
 
     One writer per warehouse is assumed: the next surrogate key of a table is
     found by one scan the first time and then kept from what each append
-    observed while writing.
+    observed while writing.  With ``traced`` the event staging also holds the file
+    and line that each record comes from.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None,
-                 staging_scale: int = schemas.STAGING_SCALE):
+                 staging_scale: int = schemas.STAGING_SCALE, traced: bool = False):
         if not _NAME.match(database):
             raise ValueError(f"bad database name {database!r}")
         self.spark = spark
@@ -43,16 +44,18 @@ class Warehouse:
         self.schemas = dict(schemas.TABLE_SCHEMAS)
         self.schemas["event_staging"] = schemas.event_staging_schema(staging_scale)
         self.schemas["song_staging"] = schemas.song_staging_schema(staging_scale)
+        if traced:
+            self.schemas["event_staging"] = schemas.traced(self.schemas["event_staging"])
         self._next_key: dict[str, int] = {}
         loc = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{loc}")
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "warehouse",
-              staging_scale: int = schemas.STAGING_SCALE) -> "Warehouse":
+              staging_scale: int = schemas.STAGING_SCALE, traced: bool = False) -> "Warehouse":
         """A new, empty warehouse in its own folder below the shared folder."""
         name = f"encore_{label}_{uuid.uuid4().hex[:10]}"
-        wh = cls(spark, name, fresh_path(spark, label), staging_scale)
+        wh = cls(spark, name, fresh_path(spark, label), staging_scale, traced)
         wh.create()
         return wh
 
