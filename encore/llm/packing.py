@@ -135,7 +135,8 @@ def pack(parts: DataFrame, capacity: int = 4096) -> DataFrame:
     """``parts`` (with ``length`` from 1 to ``capacity``) with ``sequence_id`` and ``offset``.
 
     Every row gets a place; the pieces of a sequence follow each other without
-    gaps from offset 0.  Rows may repeat.  An empty table gives an empty result.
+    gaps from offset 0.  Rows may repeat, and further columns stay, but for two of
+    these names.  An empty table gives an empty result.
     """
     parts = stored(parts, "pieces")
     lengths = parts.groupBy("length").count()
@@ -143,15 +144,17 @@ def pack(parts: DataFrame, capacity: int = 4096) -> DataFrame:
     places = _places(plan(counts, capacity))
 
     # Ranks among equal lengths: within small buckets, plus the sizes of the buckets before.
-    spread = F.ceil(F.col("count") / BUCKET)
-    dealt = stored(parts.join(stored(lengths, "lengths"), "length")
-                   .withColumn("bucket", F.pmod(F.xxhash64(*parts.columns), spread)).drop("count"), "dealt")
-    before = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = stored(dealt.groupBy("length", "bucket").count()
-                    .select("length", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first_rank")), "ranks")
-    within = Window.partitionBy("length", "bucket").orderBy(F.lit(0))
-    ranked = (dealt.withColumn("rank", F.row_number().over(within) - 1)
-              .join(starts, ["length", "bucket"]).withColumn("rank", F.col("rank") + F.col("first_rank")))
+    # Two hashes order the rows of a bucket, so a task that runs again ranks them alike.
+    bucket, rank = "encore_bucket", "encore_rank"
+    sizes = stored(lengths.select(F.col("length"), F.ceil(F.col("count") / BUCKET).alias("encore_spread")), "lengths")
+    dealt = stored(parts.join(sizes, "length").withColumn(bucket, F.pmod(F.xxhash64(*parts.columns), F.col("encore_spread")))
+                   .drop("encore_spread"), "dealt")
+    before = Window.partitionBy("length").orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    starts = stored(dealt.groupBy("length", bucket).agg(F.count(F.lit(1)).alias("n"))
+                    .select("length", bucket, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("encore_first")), "ranks")
+    within = Window.partitionBy("length", bucket).orderBy(F.xxhash64(*parts.columns), F.xxhash64(F.lit(1), *parts.columns))
+    ranked = (dealt.withColumn(rank, F.row_number().over(within) - 1)
+              .join(starts, ["length", bucket]).withColumn(rank, F.col(rank) + F.col("encore_first")))
 
     @F.pandas_udf("sequence_id bigint, offset bigint")
     def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
@@ -166,4 +169,4 @@ def pack(parts: DataFrame, capacity: int = 4096) -> DataFrame:
         return pd.DataFrame({"sequence_id": out[:, 0], "offset": out[:, 1]})
 
     kept = [c for c in parts.columns if c not in ("sequence_id", "offset")]
-    return ranked.withColumn("place", place("length", "rank")).select(*kept, "place.sequence_id", "place.offset")
+    return ranked.withColumn("encore_place", place("length", rank)).select(*kept, "encore_place.sequence_id", "encore_place.offset")

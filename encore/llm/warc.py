@@ -213,7 +213,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
               .agg(F.max(F.when(origin, F.col("record_type"))).alias("record_type"), F.max(F.when(origin, F.col("refers_to"))).alias("refers_to"),
                    F.max(F.when(origin, F.col("digest"))).alias("digest"), F.max("total_length").alias("total"),
                    F.sort_array(F.collect_list(part)).alias("parts")))
-    block = F.aggregate("parts", F.lit(b""), lambda a, p: F.concat(a, p["block"]))
+    block = F.array_join(F.transform("parts", lambda p: p["block"].cast("string")), "").cast("binary")  # the same bytes, in one pass
     joined = joined.withColumn("block", block).select("record_id", "record_type", "refers_to", "digest", F.when(
         F.length("block") == F.col("total"), F.col("block")).otherwise(F.raise_error(F.concat(F.lit("segments missing of "), "record_id"))).alias("block"))
     return whole.unionByName(joined).mapInArrow(

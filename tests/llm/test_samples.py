@@ -20,3 +20,13 @@ def test_repeated_texts_count_once(spark):
     picked = [r.text for r in rows if r.lang == "en"]
     assert len(picked) == len(set(picked)) and 300 < len(picked) < 500
     assert sorted(r.text for r in rows if r.lang == "de") == ["0", "1", "2"]
+
+
+def test_packing_keeps_further_columns(spark):
+    from encore.llm import packing
+    names = ["count", "rank", "bucket", "first_rank", "place", "n", "encore"]
+    rows = spark.range(500).select((F.col("id") % 90 + 1).alias("length"), *[(F.col("id") * i).alias(n) for i, n in enumerate(names, 2)])
+    packed = packing.pack(rows, capacity=100)
+    assert packed.columns == [*rows.columns, "sequence_id", "offset"]
+    assert sorted(map(tuple, packed.select(*rows.columns).collect())) == sorted(map(tuple, rows.collect()))
+    assert packed.select("sequence_id", "offset").distinct().count() == 500
