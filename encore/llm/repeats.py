@@ -30,8 +30,8 @@ LENGTH = 100
 GRAM = 32
 #: Window starts handled at once, so that long texts need little memory.
 BLOCK = 1 << 20
-#: Snippets of one key from which its windows are dealt one by one.
-HOT = 20_000
+#: Snippets of one key, as many as a task can put in order, beyond which windows are dealt one by one.
+HOT = 50_000
 #: Bytes of snippets put in suffix order at once.
 SORTED = 1 << 22
 
@@ -82,13 +82,13 @@ def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             runs, rows = [], []
             for i, text in enumerate(part.column("text").cast(pa.binary())):
                 for run in window_keys(text.as_py()):
-                    runs.append(run)
+                    runs.append((run[0], run[3]))
                     rows.append(np.full(len(run[0]), i))
             if runs:
-                key, start, windows, inner = map(np.concatenate, zip(*runs))
+                key, inner = map(np.concatenate, zip(*runs))
                 row = pa.array(np.concatenate(rows))
-                yield pa.RecordBatch.from_arrays([pa.array(key), part.column(FILE).take(row), part.column(ROW).take(row), pa.array(start),
-                                                  pa.array(windows), pa.array(inner)], ["key", FILE, ROW, "start", "windows", "inner"])
+                yield pa.RecordBatch.from_arrays([pa.array(key), part.column(FILE).take(row), part.column(ROW).take(row), pa.array(inner)],
+                                                 ["key", FILE, ROW, "inner"])
 
 
 _SNIPPET = [("key", pa.int64()), ("doc_id", pa.int64()), (FILE, pa.int64()), (ROW, pa.int64()), ("start", pa.int64()),
@@ -100,34 +100,42 @@ def _rows(rows: list[tuple], fields: list[tuple[str, pa.DataType]]) -> pa.Record
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Snippets of a batch of texts, each distinct one once.
+    """Snippets of a batch of texts under their ``shared`` keys, each distinct one once.
 
     Later copies within the batch are known to repeat: they come as rows
     without a snippet, adjoining ones as one, under their document's own key.
+    The single windows of hot keys come as digests, which tell all that matters.
     """
     for batch in batches:
         seen: set[bytes] = set()
         out: list[tuple] = []
         order = np.lexsort([batch.column(c).to_numpy() for c in (ROW, FILE, "doc_id")])
         for i in order.tolist():
+            if not batch.column("shared")[i].is_valid:
+                continue
             text = batch.column("text")[i].as_py().encode()
             doc = tuple(batch.column(c)[i].as_py() for c in ("doc_id", FILE, ROW))
-            runs = batch.column("runs")[i].values
-            runs = sorted(zip(*(runs.field(c).to_pylist() for c in ("start", "windows", "key", "inner", "hot"))))
+            shared = batch.column("shared")[i].values
+            keys, hot_keys = shared.field("key").to_numpy(), shared.field("hot").to_numpy(zero_copy_only=False)
+            hot_keys = set(keys[hot_keys].tolist())
             begin = end = 0  # of the repeated bytes so far
-            for start, windows, key, inner, hot in runs:
-                pieces = [(start, windows)] if not hot else [(s, 1) for s in range(start, start + windows)]
-                for at, n in pieces:
-                    snippet = text[at:at + n + LENGTH - 1]
-                    if snippet not in seen:
-                        seen.add(snippet)
-                        out.append((xxhash.xxh3_64_intdigest(snippet) - (1 << 63) if hot else key, *doc, at, len(snippet), inner and not hot, snippet))
-                        continue
-                    if at > end:
-                        if end:
-                            out.append((doc[2], *doc, begin, end - begin, None, None))
-                        begin = at
-                    end = at + len(snippet)
+            for run in window_keys(text):
+                for key, start, windows, inner in zip(*(column[np.isin(run[0], keys)].tolist() for column in run)):
+                    hot = key in hot_keys
+                    for at, n in [(s, 1) for s in range(start, start + windows)] if hot else [(start, windows)]:
+                        snippet = text[at:at + n + LENGTH - 1]
+                        size = len(snippet)
+                        if hot:
+                            key, snippet = xxhash.xxh3_64_intdigest(snippet) - (1 << 63), xxhash.xxh3_128_digest(snippet)
+                        if snippet not in seen:
+                            seen.add(snippet)
+                            out.append((key, *doc, at, size, inner and not hot, snippet))
+                            continue
+                        if at > end:
+                            if end:
+                                out.append((doc[2], *doc, begin, end - begin, None, None))
+                            begin = at
+                        end = at + size
             if end:
                 out.append((doc[2], *doc, begin, end - begin, None, None))
             if len(out) > 20_000:
@@ -204,6 +212,10 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def order(r: dict) -> tuple:
         return r["doc_id"], r[FILE], r[ROW], r["start"]
 
+    def sortable(group: list[dict]) -> bool:
+        """Whether snippets of one key may share windows; digests that differ do not."""
+        return (len(group) > 1 or bool(group) and group[0]["inner"]) and len(group[0]["snippet"]) >= LENGTH
+
     for batch in batches:
         spans: list[tuple] = []
         for r in batch.to_pylist():
@@ -214,7 +226,7 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 spans.append((r[FILE], r[ROW], r["start"], r["length"]))
                 continue
             if group and r["key"] != group[-1]["key"]:
-                if len(group) > 1 or group[0]["inner"]:
+                if sortable(group):
                     held += group
                     size += sum(g["length"] for g in group)
                 group = []
@@ -224,7 +236,7 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             group.append(r)
         if spans:
             yield _rows(spans, _SPAN)
-    if len(group) > 1 or group and group[0]["inner"]:
+    if sortable(group):
         held += group
     spans = _factors(sorted(held, key=order)) if held else []
     if spans:
@@ -253,14 +265,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     a string of ``LENGTH`` bytes that also starts earlier: in a document of
     smaller ``doc_id`` (NULL first, equal ones as stored), or further up in its own.
     """
-    docs = docs.select(*KEY, F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1 << 63)).alias("doc_id"), F.col("text").cast("string").alias("text"))
-    texts = docs.where(F.octet_length("text") >= LENGTH)
-    runs = stored(texts.select(*KEY, "text").mapInArrow(_file, f"key bigint, {FILE} bigint, {ROW} bigint, start bigint, windows bigint, inner boolean"), "window-runs")
-    shared = stored(runs.groupBy("key").agg(F.count("*").alias("runs"), F.max("inner").alias("any")).where("runs > 1 or any"), "shared-keys")
-    run = F.struct("start", "windows", "key", "inner", (F.col("runs") > HOT).alias("hot"))
-    found = runs.join(shared, "key").groupBy(*KEY).agg(F.collect_list(run).alias("runs"))
+    text = F.col("text").cast("string")
+    filed = docs.where(F.octet_length(text) >= LENGTH).select(*KEY, text.alias("text")).mapInArrow(
+        _file, f"key bigint, {FILE} bigint, {ROW} bigint, inner boolean")
+    # Filing texts twice costs less than storing a row for each run of windows.
+    shared = stored(filed.groupBy("key").agg(F.count("*").alias("runs"), F.max("inner").alias("any")).where("runs > 1 or any")
+                    .select("key", (F.col("runs") > HOT).alias("hot")), "shared-keys")
+    found = filed.select("key", *KEY).join(shared, "key").groupBy(*KEY).agg(F.collect_set(F.struct("key", "hot")).alias("shared"))
     snippet = f"key bigint, doc_id bigint, {FILE} bigint, {ROW} bigint, start bigint, length bigint, inner boolean, snippet binary"
-    spans = (texts.join(found, KEY).select(*KEY, "doc_id", "text", "runs").mapInArrow(_cut, snippet)
+    # A left join leaves the texts' side as mark_repeats has it, so Spark shuffles them once for both.
+    doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1 << 63)).alias("doc_id")
+    spans = (docs.join(found, KEY, "left").select(*KEY, doc_id, text.alias("text"), "shared").mapInArrow(_cut, snippet)
              .repartition("key").sortWithinPartitions("key", "snippet", "doc_id", *KEY, "start")
              .mapInArrow(_match, f"{FILE} bigint, {ROW} bigint, start bigint, length bigint"))
     return (spans.groupBy(*KEY).agg(F.collect_list(F.struct("start", "length")).alias("spans"))
@@ -283,4 +298,4 @@ def mark_repeats(docs: DataFrame) -> DataFrame:
     stay; a column named ``removed`` is replaced.
     """
     docs = with_row_key(docs).drop("removed")
-    return docs.join(stored(repeated_spans(docs), "repeats"), KEY, "left").withColumn("removed", F.coalesce("removed", F.array()))
+    return docs.join(repeated_spans(docs), KEY, "left").withColumn("removed", F.coalesce("removed", F.array()))
