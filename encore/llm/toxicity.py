@@ -19,7 +19,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -34,7 +33,7 @@ MEMORY = 500_000
 #: Examples whose cosines share one upper bound.
 BLOCK = 256
 #: Terms that at least this share of the examples hold are kept as a matrix.
-COMMON = 0.1
+COMMON = 0.05
 #: Texts compared with the examples at once.
 BATCH = 64
 #: An example and a weight, read together.
@@ -56,7 +55,7 @@ class Index:
         common = held > max(BLOCK, COMMON * size)
         self.column = np.where(common, np.cumsum(common) - 1, -1)
         dense = common[term]
-        self.matrix = np.zeros((int(common.sum()), size))
+        self.matrix = np.zeros((int(common.sum()), size), np.float32)
         self.matrix[self.column[term[dense]], at[dense]] = weights[dense]
         self.size, self.blocks = size, -(-size // BLOCK)
         self.postings = np.empty(int((~dense).sum()), _POSTING)
@@ -71,11 +70,11 @@ class Index:
         """For each vector its cosines with all examples; those of skipped blocks are too low to count."""
         for first in range(0, len(vectors), BATCH):
             part = vectors[first:first + BATCH]
-            dense = np.zeros((len(part), len(self.matrix)))
+            dense = np.zeros((len(part), len(self.matrix)), np.float32)
             for row, (terms, weights) in zip(dense, part):
                 columns = self.column[terms]
                 row[columns[columns >= 0]] = weights[columns >= 0]
-            for sums, (terms, weights) in zip(dense @ self.matrix, part):
+            for sums, (terms, weights) in zip((dense @ self.matrix).astype(float), part):
                 rare = self.column[terms] < 0
                 self._add_rare(sums, terms[rare], weights[rare], neighbours)
                 yield sums
@@ -105,6 +104,22 @@ class Index:
         sums += np.bincount(read["at"], np.repeat(np.tile(weights, len(first)), lengths) * read["weight"], self.size)
 
 
+class _Seen(dict):
+    """The known terms of each piece of text between white space, worked out when first asked for.
+
+    They are kept as bytes of 32-bit numbers, which join fast.
+    """
+
+    def __init__(self, terms: dict[str, int]):
+        self.terms = terms
+
+    def __missing__(self, piece: str) -> bytes:
+        found = np.array([self.terms[t] for w in _WORD.findall(piece) for t in _terms(w) if t in self.terms], np.int32).tobytes()
+        if len(self) < MEMORY and len(piece) < 64:
+            self[piece] = found
+        return found
+
+
 @dataclass
 class Examples:
     """Labelled examples and their inverted index."""
@@ -119,11 +134,11 @@ class Examples:
     neighbours: int = 15
     prior: float = 0.1
     slope: tuple[float, float] = (1.0, 0.0)
-    seen: dict[str, tuple[int, ...]] = field(default_factory=dict)
+    seen: _Seen | None = None
     blocks: Index | None = None  #: made by each worker when it first needs it
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"seen": {}, "blocks": None}
+        return self.__dict__ | {"seen": None, "blocks": None}
 
     def counts(self, text: str) -> dict[int, int]:
         """How often each known term occurs in a text."""
@@ -132,19 +147,14 @@ class Examples:
 
     def _counted(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         words = Counter(text.lower().split())
-        terms = list(map(self._known, words))
-        times = np.repeat(np.fromiter(words.values(), np.int64, len(words)), list(map(len, terms)))
-        found, where = np.unique(np.fromiter(chain.from_iterable(terms), np.int64, len(times)), return_inverse=True)
+        if self.seen is None:
+            self.seen = _Seen(self.terms)
+        terms = list(map(self.seen.__getitem__, words))
+        sizes = np.fromiter(map(len, terms), np.int64, len(terms)) // 4
+        times = np.repeat(np.fromiter(words.values(), np.int64, len(words)), sizes)
+        found, where = np.unique(np.frombuffer(b"".join(terms), np.int32).astype(np.int64), return_inverse=True)
         return found, np.bincount(where, times, len(found))
 
-    def _known(self, chunk: str) -> tuple[int, ...]:
-        terms = self.seen.get(chunk)
-        if terms is None:
-            terms = tuple([self.terms[t] for w in _WORD.findall(chunk) for t in _terms(w) if t in self.terms])
-            if len(self.seen) < MEMORY and len(chunk) < 64:
-                self.seen[chunk] = terms
-        return terms
-
     def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
         """Terms and weights of unit length."""
         return self._unit(np.fromiter(counts, np.int64, len(counts)), np.fromiter(counts.values(), float, len(counts)))
