@@ -25,7 +25,7 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/encore/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def _hadoop(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as it takes it."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
@@ -36,7 +36,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
     Asking first spares the session's listeners the error of a failed read.
     """
-    fs, hadoop_path = _hadoop(spark, path)
+    fs, hadoop_path = file_system(spark, path)
     return fs.exists(hadoop_path)
 
 
@@ -51,7 +51,7 @@ def scratch(spark: SparkSession, label: str):
     try:
         yield path
     finally:
-        fs, hadoop_path = _hadoop(spark, path)
+        fs, hadoop_path = file_system(spark, path)
         if fs.exists(hadoop_path):
             fs.delete(hadoop_path, True)
 

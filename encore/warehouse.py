@@ -18,6 +18,7 @@ from encore import schemas
 from encore.operators.constraints import enforce
 from encore.operators.surrogate import surrogate_id
 from encore.session import fresh_path
+from encore.writers import RANGE, add_files, claim_range, with_keys_of_range
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -31,16 +32,20 @@ class Warehouse:
 
     One writer per warehouse is assumed: the next surrogate key of a table is
     found by one scan the first time and then kept from what each append
-    observed while writing.  With ``traced`` the event staging also holds the file
-    and line that each record comes from.
+    observed while writing.  With ``several_writers`` any number of programs may
+    append to the tables at once, if all of them set it: each append then claims
+    a range of keys.  With ``traced`` the event staging also holds the file and
+    line that each record comes from.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None,
-                 staging_scale: int = schemas.STAGING_SCALE, traced: bool = False):
+                 staging_scale: int = schemas.STAGING_SCALE, traced: bool = False,
+                 several_writers: bool = False):
         if not _NAME.match(database):
             raise ValueError(f"bad database name {database!r}")
         self.spark = spark
         self.database = database
+        self.several_writers = several_writers
         self.schemas = dict(schemas.TABLE_SCHEMAS)
         self.schemas["event_staging"] = schemas.event_staging_schema(staging_scale)
         self.schemas["song_staging"] = schemas.song_staging_schema(staging_scale)
@@ -92,6 +97,18 @@ class Warehouse:
             self._next_key[table] = 0 if top is None else int(top) + 1
         return self._next_key[table]
 
+    def _folder(self, table: str) -> str:
+        """Where a table's files lie."""
+        about = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}")
+        return about.where("col_name = 'Location'").first()["data_type"]
+
+    def _with_fresh_keys(self, table: str, rows: DataFrame, key: str) -> DataFrame:
+        if self.several_writers:
+            above = -(-self.next_id(table) // RANGE)
+            return with_keys_of_range(rows, key, claim_range(self.spark, f"{self._folder(table)}/_keys", above))
+        rest = [c for c in rows.columns if c != key]
+        return rows.select(surrogate_id(self.next_id(table)).alias(key), *rest)
+
     def append(self, table: str, rows: DataFrame) -> int:
         """Append ``rows`` in one write; return how many rows were written.
 
@@ -104,15 +121,19 @@ class Warehouse:
         schema = self.schemas[table]
         key = schemas.ID_COLUMNS.get(table)
         if key:
-            rest = [c for c in rows.columns if c != key]
-            rows = rows.select(surrogate_id(self.next_id(table)).alias(key), *rest)
+            rows = self._with_fresh_keys(table, rows, key)
         rows = enforce(rows, table)
         typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         seen = Observation(f"append_{table}")
         metrics = [F.count(F.lit(1)).alias("rows")]
         if key:
             metrics.append(F.max(key).alias("top"))
-        typed.observe(seen, *metrics).write.insertInto(self.name(table))
+        typed = typed.observe(seen, *metrics)
+        if self.several_writers:
+            add_files(typed, self._folder(table))
+            self.spark.catalog.refreshTable(self.name(table))
+        else:
+            typed.write.insertInto(self.name(table))
         got = seen.get
         if key and got.get("top") is not None:
             self._next_key[table] = max(self.next_id(table), int(got["top"]) + 1)
