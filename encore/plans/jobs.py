@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.operators import star
-from encore.plans import analytics, approximate, histories, loads, profiling, recommendations
+from encore.plans import analytics, approximate, histories, loads, open_sessions, profiling, recommendations
 from encore.plans.catalog_copy import CatalogCopy
 from encore.plans.incremental import IncrementalLogLoad
 from encore.plans.named import run_named_query as _run_named
@@ -495,6 +495,11 @@ def session_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return histories.session_gaps(listen_log(spark, folder))
 
 
+def peak_open_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions open in each hour, and the most open at one time."""
+    return open_sessions.peak_open_sessions(listen_log(spark, folder))
+
+
 def recommend_songs(spark: SparkSession, folder: str, before: str = "2026-12-01") -> DataFrame:
     """Ten songs for every listener that they have not played yet, learned from all plays before a date."""
     ev, cat = staged_plays(spark, folder)
