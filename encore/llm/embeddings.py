@@ -1,7 +1,8 @@
 """Near-duplicate embeddings by refining a neighbour graph (NN-descent).
 
-The graph starts from vectors that lie side by side when sorted by the signs of
-random projections.  Each repetition joins every vector's neighbours with each
+The graph starts from vectors that lie around each other when sorted by the
+signs of random projections; those without any near neighbour there need no
+further search.  Each repetition joins every vector's neighbours with each
 other, since a neighbour's neighbour is often a neighbour, and keeps the best.
 Equal vectors take part once.  Close copies of a vector would still fill its
 list and hide links with other groups, so each vector keeps two lists: its
@@ -23,10 +24,10 @@ from pyspark.sql import functions as F
 from encore.llm.components import components
 from encore.llm.rows import stored
 
-#: Sort orders at the start, sign bits in each, and neighbours on either side that are compared.
-ORDERS, SIGNS, NEAR = 10, 32, 8
-#: Vectors compared as one block.
-BLOCK = 256
+#: Sort orders at the start, and sign bits in each.
+ORDERS, SIGNS = 10, 32
+#: Vectors compared as one block, in the search and when links are counted.
+BLOCK, COUNTED = 256, 1024
 _PAIR = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("cosine", pa.float64()), ("apart", pa.bool_())])
 PAIR = "a bigint, b bigint, cosine double, apart boolean"
 
@@ -58,18 +59,66 @@ def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBa
         yield pa.concat_batches(held)
 
 
-def _side_by_side(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each vector with the next few in sorted order."""
-    last = None
-    for batch in batches:
-        batch = pa.concat_batches([last, batch]) if last else batch
-        ids, vectors = batch.column("id").to_numpy(), _matrix(batch.column("vector"))
-        shelf = np.stack([batch.column(c).to_numpy() for c in ("label", "turn", "size")])
-        for d in range(1, min(NEAR, len(ids) - 1) + 1):
-            same = (shelf[:, :-d] == shelf[:, d:]).all(0)
-            a, b = ids[:-d][same], ids[d:][same]
-            yield _pairs(a, b, np.einsum("ij,ij->i", vectors[:-d][same], vectors[d:][same]))
-        last = batch.slice(max(0, len(ids) - NEAR))
+def _side_by_side(threshold: float, keep: int):
+    """Compare each vector with those around it in sorted order, block by block.
+
+    Only neighbours within twice the angle of a link are kept: whatever links
+    two linked vectors' surroundings lies there.  Rows without a cosine join
+    vectors that are linked, directly or over others of the same two blocks.
+    """
+    near = 2 * threshold ** 2 - 1 if threshold > 0 else -1.0
+
+    def compare(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ids, vectors = block.column("id").to_numpy(), _matrix(block.column("vector"))
+        cosines = vectors @ vectors.T
+        np.fill_diagonal(cosines, -2)
+        beside = (cosines >= near).any(1)
+        if beside.any():
+            ids, cosines = ids[beside], cosines[np.ix_(beside, beside)]
+            roots = _linked_places(cosines >= threshold)
+            joined = np.flatnonzero(roots != np.arange(len(roots)))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[joined]), pa.array(ids[roots[joined]]), pa.nulls(len(joined), pa.float64()),
+                                              pa.array(np.zeros(len(joined), bool))], schema=_PAIR)
+            yield from _nearest(ids, roots, cosines, keep, near)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            shelves = batch.column("shelf").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(shelves)) + 1).tolist(), len(shelves)]
+            for s, e in zip(cuts, cuts[1:]):
+                if e == s:
+                    continue
+                part = batch.slice(s, e - s)
+                if last and last.column("shelf")[0].as_py() == shelves[s]:
+                    part = pa.concat_batches([last, part])
+                for first in range(0, max(1, len(part) - BLOCK), BLOCK):
+                    yield from compare(part.slice(first, 2 * BLOCK))
+                last = part.slice(max(0, len(part) - BLOCK))
+    return run
+
+
+def _linked_places(linked: np.ndarray) -> np.ndarray:
+    """For each row of a link matrix the first row it is linked with, over others too."""
+    roots = np.arange(len(linked))
+    while True:
+        low = np.minimum(roots, np.where(linked, roots, len(linked)).min(1, initial=len(linked)))
+        low = low[low]
+        if (low == roots).all():
+            return roots
+        roots = low
+
+
+def _nearest(ids: np.ndarray, roots: np.ndarray, cosines: np.ndarray, keep: int, least: float = -1.5) -> Iterator[pa.RecordBatch]:
+    """The best few neighbours of each vector, in its group and outside."""
+    outside = roots[:, None] != roots
+    n = min(keep, len(ids) - 1)
+    for apart in (False, True):
+        own = np.where(outside == apart, cosines, -2)
+        best = np.argpartition(-own, n - 1, axis=1)[:, :n]
+        found = np.take_along_axis(own, best, 1)
+        member, place = np.nonzero(found >= least)
+        yield _pairs(ids[member], ids[best[member, place]], found[member, place], apart)
 
 
 def _join_neighbours(keep: int):
@@ -81,14 +130,7 @@ def _join_neighbours(keep: int):
                 continue
             cosines = vectors @ vectors.T
             np.fill_diagonal(cosines, -2)
-            outside = roots[:, None] != roots
-            n = min(keep, len(ids) - 1)
-            for apart in (False, True):
-                own = np.where(outside == apart, cosines, -2)
-                best = np.argpartition(-own, n - 1, axis=1)[:, :n]
-                found = np.take_along_axis(own, best, 1)
-                member, place = np.nonzero(found > -2)
-                yield _pairs(ids[member], ids[best[member, place]], found[member, place], apart)
+            yield from _nearest(ids, roots, cosines, keep)
     return run
 
 
@@ -175,9 +217,9 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.98, neighbours: int
         F.count("*").alias("copies"), F.min("vec_id").alias("vec_id")), "distinct-vectors")
 
     groups = good.select("id", F.col("id").alias("root"))
-    pairs = stored(_first_graph(good), "pairs")
-    groups = _merged(groups, pairs.where(F.col("cosine") >= threshold))
-    graph = stored(_best(_regrouped(pairs, groups), neighbours), "graph")
+    pairs = stored(_first_graph(good, threshold, neighbours // 2), "pairs")
+    groups = _merged(groups, pairs.where("cosine is null"))
+    graph = stored(_best(_regrouped(pairs.where("cosine is not null"), groups), neighbours), "graph")
     turns, found = 0, True
     while found or turns < repetitions:
         members = good.select("id", "vector").join(groups, "id")
@@ -200,8 +242,8 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.98, neighbours: int
     return linked.unionByName(alone).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
 
 
-def _first_graph(good: DataFrame) -> DataFrame:
-    """Candidate pairs: vectors side by side in each sort order."""
+def _first_graph(good: DataFrame, threshold: float, keep: int) -> DataFrame:
+    """Candidate pairs: near vectors around each other in each sort order."""
     def signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch.column("size").to_numpy()
@@ -212,14 +254,14 @@ def _first_graph(good: DataFrame) -> DataFrame:
                 places = bits @ (1 << np.arange(SIGNS, dtype=np.int64)[::-1])
                 for turn in range(ORDERS):
                     yield pa.RecordBatch.from_arrays(
-                        [part.column("id"), part.column("label"), part.column("size"), pa.array(np.full(len(part), turn, np.int32)),
-                         pa.array(places[:, turn]), part.column("vector")], ["id", "label", "size", "turn", "place", "vector"])
+                        [part.column("id"), pa.array(part.column("shelf").to_numpy() + turn), pa.array(places[:, turn]), part.column("vector")],
+                        ["id", "shelf", "place", "vector"])
 
-    order = ["label", "size", "turn", "place", "id"]
-    placed = good.select("id", "label", "size", "vector").mapInArrow(
-        signs, "id bigint, label bigint, size int, turn int, place bigint, vector array<double>")
+    order = ["shelf", "place", "id"]
+    placed = good.select("id", "size", F.xxhash64("label", "size").alias("shelf"), "vector").mapInArrow(
+        signs, "id bigint, shelf bigint, place bigint, vector array<double>")
     return (placed.repartitionByRange(*order).sortWithinPartitions(*order)
-            .mapInArrow(_side_by_side, PAIR))
+            .mapInArrow(_side_by_side(threshold, keep), PAIR))
 
 
 def _enlarged(members: DataFrame, threshold: float) -> DataFrame:
@@ -229,7 +271,7 @@ def _enlarged(members: DataFrame, threshold: float) -> DataFrame:
     so a large group is spread over many tasks and no list of pairs is made.
     """
     sizes = stored(members.groupBy("root").count().where("count > 1"), "group-sizes")
-    blocks = F.ceil(F.col("count") / BLOCK).cast("int")
+    blocks = F.ceil(F.col("count") / COUNTED).cast("int")
     dealt = members.join(sizes, "root").select("id", "vector", "copies", "root", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("own"))
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     as_first = dealt.select("*", others).select("id", "vector", "copies", F.xxhash64("root", "own", "other").alias("meeting"),

@@ -58,6 +58,25 @@ def test_links_between_sets_of_close_copies(spark):
         assert [i for i in ids if got[i].kept] == [ids[0]]
 
 
+def test_vectors_without_near_neighbours_are_not_searched_further(spark):
+    rng = np.random.default_rng(3)
+    alone = [(i, rng.standard_normal(64).tolist(), 1, 64, 1) for i in range(1500)]
+    close = [(2000 + i, (np.eye(64)[0] + 0.01 * rng.standard_normal(64)).tolist(), 1, 64, 1) for i in range(40)]
+    unit = [(i, (np.array(v) / np.linalg.norm(v)).tolist(), *rest) for i, v, *rest in alone + close]
+    vectors = spark.createDataFrame(unit, "id bigint, vector array<double>, label bigint, size int, copies bigint")
+    pairs = embeddings._first_graph(vectors, 0.98, 5).collect()
+    assert pairs and all(p.a >= 2000 and p.b >= 2000 for p in pairs)
+
+
+def test_lengths_of_one_label_do_not_mix(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, rng.standard_normal(5 + i % 3).tolist(), 1) for i in range(300)]
+    rows += [(1000 + i, [2.0 * x for x in v], 1) for i, v, _ in rows]  # each vector again, twice as long
+    got = {r.vec_id: r for r in embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()}
+    assert all(got[i].component_id == got[1000 + i].component_id for i in range(300))
+    assert len(got) == 600
+
+
 def test_archive_round_trip(spark):
     # Made-up pages: markers of the format inside a payload, a long page, copies and missing values.
     pages = [(1, "http://a/\r\nX: y", "<p>é</p>"), (2, None, "WARC/1.1\r\n\r\n0\r\n\r\n" * 9000), (3, "u", None), (4, "u", ""), (5, "u", "<p>é</p>"),
