@@ -50,7 +50,12 @@ def duplicate_catalog_songs(catalog: DataFrame) -> DataFrame:
 
 def repeated_log_rows(log: DataFrame) -> DataFrame:
     """How many distinct records arrive exactly c times, for every c of 2 or more."""
-    per_row = log.groupBy(*schemas.LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    # Rows are told apart by SHA-256, which is far shorter, and dealt out before they are counted, so a task
+    # holds only its share of digests.  Adding zero makes -0.0 equal 0.0.
+    numbers = [name for name, kind in log.dtypes if kind in ("double", "float")]
+    values = [(F.col(c) + F.lit(0.0) if c in numbers else F.col(c)).alias(c) for c in schemas.LOG_COLUMNS]
+    digests = log.select(F.unhex(F.sha2(F.to_json(F.struct(*values)), 256)).alias("digest")).repartition("digest")
+    per_row = digests.groupBy("digest").agg(F.count(F.lit(1)).alias("copies"))
     return (per_row.where(F.col("copies") >= 2)
             .groupBy("copies").agg(F.count(F.lit(1)).alias("rows")))
 

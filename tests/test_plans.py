@@ -74,3 +74,20 @@ def test_window_check_sees_an_unpartitioned_window(spark):
 def test_no_window_over_all_rows(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
     assert all(spec for spec in window_partitions(df)), f"{name} plans a window over one partition"
+
+
+def test_repeated_rows_count_as_equal_like_in_grouping(spark):
+    from encore import schemas
+    from encore.plans.profiling import repeated_log_rows
+    numbers = {"length", "registration"}
+    schema = ", ".join(f"{c} {'double' if c in numbers else 'string'}" for c in schemas.LOG_COLUMNS)
+
+    def row(**values):
+        return tuple(values.get(c) for c in schemas.LOG_COLUMNS)
+
+    rows = [row(length=0.0), row(length=-0.0), row(length=float("nan")), row(length=float("nan")), row(length=float("nan")),
+            row(artist="a"), row(song="a"), row(artist="", song="a"), row(artist='a","song":"b'), row(artist="a", song="b"), row(), row()]
+    log = spark.createDataFrame(rows, schema)
+    assert sorted(map(tuple, repeated_log_rows(log).collect())) == [(2, 2), (3, 1)]
+    plan = repeated_log_rows(log)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [digest" in plan  # wide rows are not held while counting
