@@ -12,18 +12,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.rows import hash_sample
+from encore.llm.rows import stored
 
 MAX_N = 3
 #: n-grams are numbered by a hash of this many bits.
-HASH_BITS = 20
+HASH_BITS = 16
 UNDETERMINED = "und"
 BATCH = 128
 
@@ -60,84 +63,79 @@ def _scratch() -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Landmarks and what the regressions made of them."""
+    """What every n-gram and a constant say for each language."""
 
     languages: list[str]
-    columns: np.ndarray      #: column of each n-gram number among the landmarks' n-grams, or -1
-    landmarks: np.ndarray    #: n-grams x landmarks, each column over the root of its count
-    weights: np.ndarray      #: landmarks x languages
-    sharpness: float         #: turns regression outputs into probabilities
-
-    def kernel(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Kernel of each text (as n-gram numbers) with each landmark."""
-        present = np.zeros((len(texts), len(self.landmarks)), np.float32)
-        for row, grams in zip(present, texts):
-            columns = self.columns[grams]
-            row[columns[columns >= 0]] = 1
-        sizes = np.array([max(len(g), 1) for g in texts], np.float32)
-        return present @ self.landmarks / np.sqrt(sizes)[:, None]
+    weights: np.ndarray      #: n-gram numbers x languages
+    shift: np.ndarray        #: of each language
 
     def probabilities(self, texts: list[np.ndarray]) -> np.ndarray:
-        out = self.sharpness * (self.kernel(texts) @ self.weights)
+        out = kernel(texts, self.weights) + self.shift
         out = np.exp(out - out.max(1, keepdims=True))
         return out / out.sum(1, keepdims=True)
 
 
-def _sample_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def kernel(texts: list[np.ndarray], landmarks: np.ndarray) -> np.ndarray:
+    """Kernel of each text (as n-gram numbers) with each column of ``landmarks``."""
+    return np.array([landmarks[grams].sum(0, dtype=float) / len(grams) ** 0.5 for grams in texts])
+
+
+def _size_class(grams: np.ndarray) -> int:
+    return len(grams).bit_length()
+
+
+def _labelled_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
     for batch in batches:
-        grams = [ngrams(t.as_py()).astype(np.int32) for t in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(grams, pa.list_(pa.int32()))], ["lang", "grams"])
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
+            grams = ngrams(text.as_py())
+            if len(grams):
+                yield lang, grams
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per language and size class: the sum of its texts' unit vectors."""
+    sums: dict[tuple[str, int], np.ndarray] = {}
+    for lang, grams in _labelled_ngrams(batches):
+        own = sums.setdefault((lang, _size_class(grams)), np.zeros(1 << HASH_BITS))
+        own[grams] += len(grams) ** -0.5
+    for (lang, size), own in sums.items():
+        yield pa.RecordBatch.from_pydict({"lang": [lang], "size": pa.array([size], pa.int32()), "total": pa.array([own.astype(np.float32)])})
+
+
+def _join_sums(parts: pa.Table) -> pa.Table:
+    total = np.sum([x.values.to_numpy() for x in parts["total"]], axis=0, dtype=float)
+    return parts.slice(0, 1).set_column(2, "total", pa.array([(total / np.sqrt(total @ total)).astype(np.float32)]))
 
 
-def train(labelled: DataFrame, text_column: str = "text", label_column: str = "lang",
-          sample_per_language: int = 300, landmarks_per_language: int = 24, ridge: float = 1e-3) -> LanguageModel:
-    """Fit a model on a sample of about ``sample_per_language`` texts of each label.
+def train(labelled: DataFrame, text_column: str = "text", label_column: str = "lang", steps: int = 15) -> LanguageModel:
+    """Fit a model on all labelled texts, in few ``steps`` so that it stays sure of short texts too.
 
     Rows without a label or text, and texts without letters, teach nothing.
-    Only the sample's n-gram numbers reach the driver.  Without any usable row
-    the model knows no language and every text is undetermined.
+    Tasks add up the texts; only the sums, whose size does not depend on the
+    number of texts, reach the driver.  Without any usable row the model knows
+    no language and every text is undetermined.
     """
-    rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).alias("lang")).where(
+    rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("string").alias("lang")).where(
         "text is not null and lang is not null")
-    sample = hash_sample(rows, sample_per_language, "text", by=F.col("lang"))
-    rows = sample.mapInArrow(_sample_ngrams, "lang string, grams array<int>").toArrow()
-    rows = [(lang.as_py(), grams.values.to_numpy()) for lang, grams in zip(rows["lang"], rows["grams"]) if len(grams.values)]
-    rows.sort(key=lambda r: (r[0], len(r[1]), r[1].tobytes()))
-    languages = sorted({lang for lang, _ in rows})
-    if not languages:
-        return LanguageModel([], np.full(1 << HASH_BITS, -1, np.int32), np.empty((0, 0)), np.empty((0, 0)), 1.0)
-    landmarks = []
-    for lang in languages:  # spread over short and long texts
-        own = [grams for x, grams in rows if x == lang]
-        landmarks += [own[i] for i in np.unique(np.linspace(len(own) // 4, len(own) - 1, landmarks_per_language).astype(int))]
-    known = np.unique(np.concatenate(landmarks))
-    columns = np.full(1 << HASH_BITS, -1, np.int32)
-    columns[known] = np.arange(len(known))
-    matrix = np.zeros((len(known), len(landmarks)), np.float32)
-    for i, grams in enumerate(landmarks):
-        matrix[columns[grams], i] = len(grams) ** -0.5
-    model = LanguageModel(languages, columns, matrix, np.empty((0, 0)), 1.0)
-
-    kernel = np.concatenate([model.kernel([g for _, g in rows[i:i + BATCH]]) for i in range(0, len(rows), BATCH)])
-    values, vectors = np.linalg.eigh(model.kernel(landmarks).astype(np.float64))
-    usable = values > 1e-6 * values.max()
-    project = vectors[:, usable] / np.sqrt(values[usable])
-    target = np.array([[2.0 * (lang == x) - 1 for x in languages] for lang, _ in rows])
-    features = kernel @ project
-    held = np.arange(len(rows)) % 4 == 0
-
-    def solve(part: np.ndarray) -> np.ndarray:
-        x = features[part]
-        return project @ np.linalg.solve(x.T @ x + ridge * len(x) * np.eye(x.shape[1]), x.T @ target[part])
-
-    def loss(sharpness: float) -> float:
-        out = sharpness * outputs
-        return float(np.mean(np.log(np.exp(out - out.max(1, keepdims=True)).sum(1)) + out.max(1) - out[target[held] > 0]))
-
-    outputs = kernel[held] @ solve(~held if (~held).any() else held)
-    model.sharpness = min((0.5 * 1.5 ** i for i in range(12)), key=loss)
-    model.weights = solve(np.ones(len(rows), bool)).astype(np.float32)
-    return model
+    schema = "lang string, size int, total array<float>"
+    # Few tasks with many texts each, since every task returns sums of the same size.
+    sums = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).mapInArrow(_add_up, schema)
+    means = sums.groupBy("lang", "size").applyInArrow(_join_sums, schema).toArrow().sort_by([("lang", "ascending"), ("size", "ascending")])
+    languages = sorted(set(means["lang"].to_pylist()))
+    if len(languages) < 2:
+        return LanguageModel(languages, np.zeros((1 << HASH_BITS, len(languages)), np.float32), np.zeros(len(languages)))
+    landmarks = np.stack([x.values.to_numpy() for x in means["total"]], 1)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = _labelled_ngrams(batches)
+        while part := list(islice(texts, BATCH)):
+            yield pa.RecordBatch.from_pydict({"label": [float(languages.index(lang)) for lang, _ in part],
+                                              "near": list(kernel([grams for _, grams in part], landmarks))})
+
+    near = stored(rows.mapInArrow(compare, "label double, near array<double>"), "language-kernel")
+    fitted = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=steps).fit(near.select("label", array_to_vector("near").alias("features")))
+    weights = landmarks @ fitted.coefficientMatrix.toArray().T
+    return LanguageModel(languages, weights.astype(np.float32), fitted.interceptVector.toArray())
 
 
 def predict(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:

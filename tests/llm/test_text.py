@@ -80,6 +80,14 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert {r.lang_pred for r in language.predict(docs.limit(5), nothing).collect()} == {"und"}
 
 
+def test_languages_are_learnt_from_every_text(spark):
+    # Made-up texts, each in letters of its own, so that only texts learnt from are recognised.
+    rows = [("".join(chr(0x4E00 + 12 * i + k) for k in range(12)), "ab"[i % 2]) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    right = language.predict(docs, language.train(docs)).where("lang = lang_pred").count()
+    assert right >= 0.99 * len(rows)
+
+
 def test_toxicity_of_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
@@ -183,3 +191,12 @@ def test_personal_data_outside_the_fixed_formats(spark):
     rows = spark.createDataFrame([(f"so {x} there",) for x in [*local, *other]], "text string")
     got = {r.text[3:-6]: r.spans for r in pii.find(rows, judge).select("text", pii.listed(F.col("found")).alias("spans")).collect()}
     assert got == {x: f"{kind}:3:{3 + len(x)}" for x, kind in local.items()} | dict.fromkeys(other, "")
+
+
+def test_personal_data_is_learnt_from_every_text(spark):
+    # Made-up phone numbers in a few of many texts: enough examples only if no text is left out.
+    number = F.concat(F.lit("call +1 (212) 555-"), F.lpad((F.col("id") / 1000).cast("int").cast("string"), 4, "0"), F.lit(" today"))
+    docs = spark.range(80_000).select(F.when(F.col("id") % 1000 == 0, number).otherwise(F.concat(F.lit("text "), "id")).alias("text"))
+    judge = pii.train(docs)
+    rows = spark.createDataFrame([("so (305) 555-0199 there",)], "text string")
+    assert pii.find(rows, judge).select(pii.listed(F.col("found")).alias("spans")).first().spans == "phone:3:17"
