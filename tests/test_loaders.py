@@ -71,6 +71,21 @@ def test_text_timestamp_is_rejected(spark):
     assert rej.count() == 1 and "ts" in rej.first()["err_reason"]
 
 
+def test_loads_run_no_python_in_tasks(spark, capsys):
+    lines = [json.dumps(record()), json.dumps(record(status=200.0)) + " " + json.dumps(record()), "{"]
+    parse_log_lines(lines_frame(spark, lines)).lines.explain()
+    parse_song_files(spark.createDataFrame([("a.json", "{}")], "path string, text string")).files.explain()
+    plans = capsys.readouterr().out
+    assert "Physical Plan" in plans and "Python" not in plans
+
+
+def test_what_may_follow_an_object(spark):
+    ends = ["", " \n", " x", "]", ' {"a":', ', {"a": 1}', '{"a": 1}']
+    recs, rej = load(spark, ['{"userId": "} {", "status": -2.50e+3} {"status": "a 7"}' + end for end in ends])
+    assert sorted((r["line"], r["status"]) for r in recs.collect()) == [(n, s) for n in (1, 2) for s in ("-2.50e+3", "a 7")]
+    assert {(r["line"], r["err_reason"]) for r in rej.collect()} == {(n, "other text after a JSON object") for n in range(3, 8)}
+
+
 def test_two_objects_on_a_line_both_load(spark):
     line = json.dumps(record(userId="1")) + " " + json.dumps(record(userId="2", song="x} {y"))
     recs, rej = load(spark, [line])
