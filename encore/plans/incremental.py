@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from encore import schemas
-from encore.session import exists, scratch
+from encore.session import empty_frame, exists, scratch
 from encore.sources.raw_log import parse_log_lines
 
 RUN = "run"
@@ -34,19 +34,19 @@ class IncrementalLogLoad:
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _read(self, name: str, schema: str) -> DataFrame:
+    def _read(self, name: str, schema: StructType) -> DataFrame:
         """A table of this load, or an empty frame of ``schema`` before the first run."""
         path = self._path(name)
-        return self.spark.read.parquet(path) if exists(self.spark, path) else self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(path) if exists(self.spark, path) else empty_frame(self.spark, schema)
 
     def loaded_files(self) -> DataFrame:
-        return self._read("loaded_files", "file string, top bigint, run string")
+        return self._read("loaded_files", StructType.fromDDL(f"file string, top bigint, {RUN} string"))
 
     def _recorded(self, name: str, schema: StructType) -> DataFrame:
         """The rows of a table that completed runs wrote."""
-        df = self._read(name, f"{RUN} string")
+        df = self._read(name, StructType().add(RUN, "string"))
         if len(df.columns) == 1:
-            return self.spark.createDataFrame([], schema)
+            return empty_frame(self.spark, schema)
         return df.join(self.loaded_files().select(RUN).distinct(), RUN, "left_semi").select(*schema.fieldNames())
 
     def staged(self) -> DataFrame:
